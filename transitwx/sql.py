@@ -17,3 +17,17 @@ def sql_text(package: str, name: str) -> str:
 def sql_names(package: str) -> list[str]:
     """Names of all SQL files inside ``package``."""
     return sorted(p.name[:-4] for p in resources.files(package).iterdir() if p.name.endswith(".sql"))
+
+
+def with_enriched(body: str, package: str = "transitwx.plans") -> str:
+    """A statement over the enriched rows, made self-contained.
+
+    ``body`` reads a relation named ``enriched``; the enrichment statement is
+    placed in front of it as a common table expression.
+    """
+    enriched = sql_text(package, "delay_weather_enriched")
+    lines = [ln for ln in body.strip().splitlines() if not ln.lstrip().startswith("--")]
+    text = "\n".join(lines)
+    if text.upper().startswith("WITH "):
+        return f"WITH enriched AS (\n{enriched}\n),\n{text[5:]}"
+    return f"WITH enriched AS (\n{enriched}\n)\n{text}"

@@ -7,7 +7,7 @@ are ``timestamp_ntz`` and zones are always named explicitly.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from transitwx.functions.util import as_col
@@ -115,3 +115,53 @@ def time_bucket(epoch, width: int = 120) -> Column:
 def landing_epoch(object_id) -> Column:
     """Landing time of a stored record: its id's first 8 hex digits as seconds."""
     return F.conv(F.substring(as_col(object_id), 1, 8), 16, 10).cast("long")
+
+
+def with_local_epoch(
+    df: DataFrame,
+    text_col: str,
+    epoch_col: str | None = "epoch",
+    local_col: str | None = None,
+    zone: str = NEW_YORK,
+) -> DataFrame:
+    """Adds the parsed wall time and/or its epoch seconds of a feed time text column.
+
+    Same results as ``parse_local_time`` and ``local_to_epoch``, computed in
+    stages: each intermediate value is a column of its own, so the generated
+    code evaluates every regular expression and zone conversion once per row
+    instead of once per use.
+    """
+    norm = "_lt_norm"
+    d = df.withColumn(norm, collapse_whitespace(text_col))
+    parts = [F.regexp_extract(F.col(norm), LOCAL_TIME_PATTERN, i) for i in range(1, 8)]
+    d = d.withColumn("_lt_ok", F.col(norm).rlike(LOCAL_TIME_PATTERN)).withColumn("_lt_p", F.array(*parts))
+    p = [F.col("_lt_p")[i] for i in range(7)]
+    hour12 = p[3].cast("int")
+    is_pm = F.upper(p[6]) == F.lit("PM")
+    hour24 = (
+        F.when((hour12 < 1) | (hour12 > 12), F.lit(None).cast("int"))
+        .when(is_pm, F.when(hour12 == 12, 12).otherwise(hour12 + 12))
+        .otherwise(F.when(hour12 == 12, 0).otherwise(hour12))
+    )
+    minute, second = p[4].cast("int"), p[5].cast("int")
+    wall = F.when(
+        F.col("_lt_ok") & (minute < 60) & (second < 60),
+        F.try_make_timestamp_ntz(p[2].cast("int"), p[0].cast("int"), p[1].cast("int"), hour24, minute, second),
+    )
+    d = d.withColumn("_lt_wall", wall)
+    temps = [norm, "_lt_ok", "_lt_p", "_lt_wall"]
+    if epoch_col:
+        w = F.col("_lt_wall")
+        d = d.withColumn("_lt_utc", F.convert_timezone(F.lit(zone), F.lit("UTC"), w))
+        u = F.col("_lt_utc")
+
+        def back(x: Column) -> Column:
+            return F.convert_timezone(F.lit("UTC"), F.lit(zone), x)
+
+        hour = F.expr("INTERVAL 1 HOUR")
+        ok = (back(u) == w) & ~((back(u - hour) == w) | (back(u + hour) == w))
+        d = d.withColumn(epoch_col, F.when(ok, _timestampdiff_seconds(u)))
+        temps.append("_lt_utc")
+    if local_col:
+        d = d.withColumn(local_col, F.col("_lt_wall"))
+    return d.drop(*temps)

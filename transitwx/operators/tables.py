@@ -102,6 +102,7 @@ def processed_order() -> list[Column]:
 
 
 def with_day(rows: DataFrame) -> DataFrame:
+    """Adds ``day``, the New York date of ``timestamp_unix_mta`` as text (``none`` without a time)."""
     return rows.withColumn("day", F.coalesce(local_date("timestamp_unix_mta").cast("string"), F.lit("none")))
 
 
@@ -116,7 +117,7 @@ def load_unique(spark: SparkSession, batch: DataFrame, table: str, schema: Struc
     counted = batch.observe(total, F.count(F.lit(1)).alias("rows"))
     firsts = first_per_key(counted, keys, processed_order())
     stored = StructType(list(schema.fields) + [StructField("day", StringType())])
-    inserted = append_new(spark, with_day(firsts), table, keys, stored, ["day"])
+    inserted = append_new(spark, with_day(firsts).repartition("day"), table, keys, stored, ["day"])
     return LoadReport(inserted=inserted, skipped=int(total.get["rows"]) - inserted)
 
 

@@ -7,10 +7,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from transitwx.functions.times import local_date
 from transitwx.operators.enrich import enrich, enrich_snapshots, add_flags, WEATHER_COLUMNS
 from transitwx.operators.joins import asof_forward
 from transitwx.operators.snapshots import dedup_snapshots, first_entry_per_line
+from transitwx.operators.tables import with_day
 from transitwx.functions.times import time_bucket
 from transitwx.schemas import ENRICHED, ENRICHED_COLUMNS
 from transitwx.session import work_dir
@@ -28,14 +28,11 @@ def write_processed(rows: DataFrame, path: str) -> None:
     """Writes enriched rows as a table partitioned by New York day.
 
     Partitioning by day lets extract, repair and report jobs prune whole days
-    instead of scanning the table.
+    instead of scanning the table. Rows are first shuffled by day so each day
+    is written by one task (one row per line and feed time bounds a day's
+    size), instead of every task writing a small file into every day.
     """
-    (
-        rows.withColumn("day", F.coalesce(local_date("timestamp_unix_mta").cast("string"), F.lit("none")))
-        .write.mode("overwrite")
-        .partitionBy("day")
-        .parquet(path)
-    )
+    with_day(rows).repartition("day").write.mode("overwrite").partitionBy("day").parquet(path)
 
 
 def read_processed(spark: SparkSession, path: str) -> DataFrame:

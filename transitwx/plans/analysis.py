@@ -110,18 +110,38 @@ def _model_frame(rows: DataFrame) -> DataFrame:
     )
 
 
+def score_expression(model) -> F.Column:
+    """The fitted pipeline's delay probability as a native expression.
+
+    Reads the string index, the imputed means and the logistic coefficients
+    out of the fitted stages and writes the margin as built-in arithmetic, so
+    scoring runs in generated code and no model object ships with the tasks.
+    """
+    indexer, _, imputer, _, lr = model.stages
+    labels = list(indexer.labels)
+    coef = [float(x) for x in lr.coefficients.toArray()]
+    means = imputer.surrogateDF.first().asDict()
+    line_weight = F.element_at(
+        F.create_map(*[x for i, label in enumerate(labels) for x in (F.lit(label), F.lit(coef[i]))]), F.col("_line")
+    )
+    margin = F.lit(float(lr.intercept)) + F.coalesce(line_weight, F.lit(0.0))
+    # The line block is as wide as the encoder made it; the measures follow it.
+    offset = len(coef) - len(MODEL_FEATURES)
+    for k, c in enumerate(MODEL_FEATURES):
+        value = F.coalesce(F.col(f"_f_{c}"), F.lit(float(means[f"_f_{c}"])))
+        margin = margin + F.lit(coef[offset + k]) * value
+    return F.lit(1.0) / (F.lit(1.0) + F.exp(-margin))
+
+
 def delay_from_weather_model(spark: SparkSession, data_dir: str, split_at: int = SPLIT_AT) -> DataFrame:
     """Delay probability per scored row, learned from rows before ``split_at`` that matched weather."""
-    from pyspark.ml.functions import vector_to_array
-
     rows = _model_frame(enriched_rows(spark, data_dir).where(F.col("timestamp_unix_weather").isNotNull()))
     checkpoint_root(spark)
     # Training passes over the rows several times; a checkpoint computes them once.
     train = rows.where(F.col("timestamp_unix_mta") < split_at).checkpoint()
     scored = rows.where(~(F.col("timestamp_unix_mta") < split_at) | F.col("timestamp_unix_mta").isNull())
-    model = delay_model(train)
-    p = vector_to_array(F.col("probability"))[1]
+    p = score_expression(delay_model(train))
     eps = 1e-9
-    return model.transform(scored).select(
+    return scored.select(
         "line", "timestamp_unix_mta", "delay", F.least(F.greatest(p, F.lit(eps)), F.lit(1 - eps)).alias("probability")
     )

@@ -5,8 +5,9 @@ import os
 import pytest
 
 from compare import assert_same
-from transitwx.plans import enrichment, feed_health, line_history, reports, snapshots, time_joins, weather
+from transitwx.plans import cycle, enrichment, feed_health, line_history, messages, reports, snapshots, time_joins, weather
 from transitwx.sql import sql_text, with_enriched
+from transitwx.streaming import runs
 
 DIRECT = {
     "table_scan": snapshots.table_scan,
@@ -35,6 +36,19 @@ DIRECT = {
     "weather_nearest_join": time_joins.weather_nearest_join,
     "weather_match_coverage": time_joins.weather_match_coverage,
     "delay_weather_enriched": enrichment.delay_weather_enriched,
+    "delay_weather_enriched_asof": enrichment.delay_weather_enriched_asof,
+    "late_arrival_report": feed_health.late_arrival_report,
+    "flatten_object_id": messages.flatten_object_id,
+    "parse_local_time": snapshots.parse_local_time,
+    "local_to_epoch": snapshots.local_to_epoch,
+    "timestamp_backfill": cycle.timestamp_backfill,
+    "point_lookup": weather.point_lookup,
+}
+
+STREAMS = {
+    "stream_windowed_disruptions": runs.stream_windowed_disruptions,
+    "stream_disruption_episodes": runs.stream_disruption_episodes,
+    "stream_rain_delay_counts": runs.stream_rain_delay_counts,
 }
 
 ON_ENRICHED = {
@@ -72,3 +86,9 @@ def test_direct(spark, name, scale):
 def test_on_enriched(spark, name, scale):
     d = os.path.join(os.environ["TEST_DATA_DIR"], scale)
     assert_same(ON_ENRICHED[name](spark, d), with_enriched(sql_text("transitwx.plans", name)), d)
+
+
+@pytest.mark.parametrize("name", sorted(STREAMS))
+def test_stream_final_results(spark, name):
+    d = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    assert_same(STREAMS[name](spark, d), sql_text("transitwx.streaming", name), d)

@@ -19,13 +19,16 @@ def sql_names(package: str) -> list[str]:
     return sorted(p.name[:-4] for p in resources.files(package).iterdir() if p.name.endswith(".sql"))
 
 
-def with_enriched(body: str, package: str = "transitwx.plans") -> str:
+def with_enriched(body: str, package: str = "transitwx.plans", snapshots: str | None = None) -> str:
     """A statement over the enriched rows, made self-contained.
 
     ``body`` reads a relation named ``enriched``; the enrichment statement is
-    placed in front of it as a common table expression.
+    placed in front of it as a common table expression. ``snapshots``, a
+    query, replaces the snapshot table the enrichment reads.
     """
     enriched = sql_text(package, "delay_weather_enriched")
+    if snapshots:
+        enriched = enriched.replace("FROM status_snapshots", f"FROM ({snapshots})")
     lines = [ln for ln in body.strip().splitlines() if not ln.lstrip().startswith("--")]
     text = "\n".join(lines)
     if text.upper().startswith("WITH "):

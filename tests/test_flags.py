@@ -1,6 +1,5 @@
 """Delay text, status flags, cause keywords, rain and scaling."""
 
-from pyspark.sql import functions as F
 
 from transitwx.functions import flags
 

@@ -6,7 +6,6 @@ the per-slice carry tables are exercised, not only the in-slice windows.
 
 import random
 
-import pandas as pd
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 

@@ -4,7 +4,6 @@ import json
 import os
 import tempfile
 
-from pyspark.sql import functions as F
 
 from transitwx.schemas import RAW_MESSAGE, STATUS_SNAPSHOT
 from transitwx.streaming import jobs

@@ -101,6 +101,18 @@ def processed_order() -> list[Column]:
     return [F.col("timestamp_unix_weather").isNull(), F.col("timestamp_unix_weather")]
 
 
+def by_day(rows: DataFrame) -> DataFrame:
+    """Rows hash-partitioned by ``day`` so each day is written by one task.
+
+    The partition count is explicit (the shuffle setting, at least the
+    default parallelism): adaptive execution would otherwise merge the
+    small per-day partitions and leave one task writing every day folder.
+    """
+    spark = rows.sparkSession
+    n = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    return rows.repartition(n, "day")
+
+
 def with_day(rows: DataFrame) -> DataFrame:
     """Adds ``day``, the New York date of ``timestamp_unix_mta`` as text (``none`` without a time)."""
     return rows.withColumn("day", F.coalesce(local_date("timestamp_unix_mta").cast("string"), F.lit("none")))
@@ -117,7 +129,7 @@ def load_unique(spark: SparkSession, batch: DataFrame, table: str, schema: Struc
     counted = batch.observe(total, F.count(F.lit(1)).alias("rows"))
     firsts = first_per_key(counted, keys, processed_order())
     stored = StructType(list(schema.fields) + [StructField("day", StringType())])
-    inserted = append_new(spark, with_day(firsts).repartition("day"), table, keys, stored, ["day"])
+    inserted = append_new(spark, by_day(with_day(firsts)), table, keys, stored, ["day"])
     return LoadReport(inserted=inserted, skipped=int(total.get["rows"]) - inserted)
 
 

@@ -7,18 +7,15 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from transitwx.operators.enrich import enrich, enrich_snapshots, add_flags, WEATHER_COLUMNS
+from transitwx.operators.enrich import WEATHER_COLUMNS, add_flags, enrich
 from transitwx.operators.joins import asof_forward
 from transitwx.operators.snapshots import dedup_snapshots, first_entry_per_line
-from transitwx.operators.tables import with_day
+from transitwx.operators.tables import by_day, with_day
 from transitwx.functions.times import time_bucket
 from transitwx.schemas import ENRICHED, ENRICHED_COLUMNS
 from transitwx.session import work_dir
 from transitwx.sources.tables import read_store, status_snapshots, weather_obs
 
-PLAN_DIR = os.path.dirname(__file__)
-
-
 def enriched_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Enriched line rows computed from the stored tables (not written)."""
     return enrich(status_snapshots(spark, data_dir), weather_obs(spark, data_dir))
@@ -32,7 +29,7 @@ def write_processed(rows: DataFrame, path: str) -> None:
     is written by one task (one row per line and feed time bounds a day's
     size), instead of every task writing a small file into every day.
     """
-    with_day(rows).repartition("day").write.mode("overwrite").partitionBy("day").parquet(path)
+    by_day(with_day(rows)).write.mode("overwrite").partitionBy("day").parquet(path)
 
 
 def read_processed(spark: SparkSession, path: str) -> DataFrame:

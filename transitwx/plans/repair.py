@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from transitwx.functions import flags
 from transitwx.operators.enrich import WEATHER_COLUMNS
+from transitwx.operators.tables import by_day
 from transitwx.operators.weather import earliest_per_bucket
 from transitwx.schemas import ENRICHED, ENRICHED_COLUMNS
 from transitwx.sources.tables import read_store
@@ -55,12 +56,12 @@ def repair_missing_weather(spark: SparkSession, table: str, weather: DataFrame,
         .distinct()
     )
     affected = current.join(days, "day", "left_semi")
-    repaired_rows(affected, weather).repartition("day").write.mode("overwrite").partitionBy("day").parquet(staging)
+    by_day(repaired_rows(affected, weather)).write.mode("overwrite").partitionBy("day").parquet(staging)
     staged = spark.read.parquet(staging)
     n = staged.select("day").distinct().count()
     if n:
         (
-            staged.repartition("day")
+            by_day(staged)
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("day")

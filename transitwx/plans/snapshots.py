@@ -3,12 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from transitwx.functions import flags
 from transitwx.functions.records import row_to_json as to_json_text
-from transitwx.functions.times import local_to_epoch as local_to_epoch_expr
-from transitwx.functions.times import parse_local_time as parse_local_time_expr
+from transitwx.functions.times import with_local_epoch
 from transitwx.operators.lookups import after, latest_by
 from transitwx.operators.snapshots import dedup_snapshots, explode_lines as explode
 from transitwx.schemas import STATUS_SNAPSHOT
@@ -80,12 +78,14 @@ def keyword_flags(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def parse_local_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """The wall-clock time each snapshot's local time text names."""
-    return status_snapshots(spark, data_dir).select("oid", parse_local_time_expr("timestamp").alias("local_time"))
+    snaps = status_snapshots(spark, data_dir).select("oid", "timestamp")
+    return with_local_epoch(snaps, "timestamp", None, "local_time").select("oid", "local_time")
 
 
 def local_to_epoch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Epoch seconds of each snapshot's local time text read as New York time."""
-    return status_snapshots(spark, data_dir).select("oid", local_to_epoch_expr("timestamp").alias("epoch"))
+    snaps = status_snapshots(spark, data_dir).select("oid", "timestamp")
+    return with_local_epoch(snaps, "timestamp", "epoch").select("oid", "epoch")
 
 
 def row_to_json(spark: SparkSession, data_dir: str) -> DataFrame:

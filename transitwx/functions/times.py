@@ -33,7 +33,7 @@ def parse_local_time(text) -> Column:
     norm = collapse_whitespace(text)
 
     def part(i: int) -> Column:
-        return F.regexp_extract(norm, LOCAL_TIME_PATTERN, i).cast("int")
+        return F.regexp_extract(norm, LOCAL_TIME_PATTERN, i).try_cast("int")
 
     hour12 = part(4)
     is_pm = F.upper(F.regexp_extract(norm, LOCAL_TIME_PATTERN, 7)) == F.lit("PM")
@@ -136,17 +136,17 @@ def with_local_epoch(
     parts = [F.regexp_extract(F.col(norm), LOCAL_TIME_PATTERN, i) for i in range(1, 8)]
     d = d.withColumn("_lt_ok", F.col(norm).rlike(LOCAL_TIME_PATTERN)).withColumn("_lt_p", F.array(*parts))
     p = [F.col("_lt_p")[i] for i in range(7)]
-    hour12 = p[3].cast("int")
+    hour12 = p[3].try_cast("int")
     is_pm = F.upper(p[6]) == F.lit("PM")
     hour24 = (
         F.when((hour12 < 1) | (hour12 > 12), F.lit(None).cast("int"))
         .when(is_pm, F.when(hour12 == 12, 12).otherwise(hour12 + 12))
         .otherwise(F.when(hour12 == 12, 0).otherwise(hour12))
     )
-    minute, second = p[4].cast("int"), p[5].cast("int")
+    minute, second = p[4].try_cast("int"), p[5].try_cast("int")
     wall = F.when(
         F.col("_lt_ok") & (minute < 60) & (second < 60),
-        F.try_make_timestamp_ntz(p[2].cast("int"), p[0].cast("int"), p[1].cast("int"), hour24, minute, second),
+        F.try_make_timestamp_ntz(p[2].try_cast("int"), p[0].try_cast("int"), p[1].try_cast("int"), hour24, minute, second),
     )
     d = d.withColumn("_lt_wall", wall)
     temps = [norm, "_lt_ok", "_lt_p", "_lt_wall"]

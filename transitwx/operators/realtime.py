@@ -19,7 +19,7 @@ ROUTE_LINE_GROUPS = {
 
 def mapping(values: dict, key: Column) -> Column:
     """A literal lookup of ``key`` in ``values``; unknown keys give null."""
-    return F.element_at(F.create_map(*[F.lit(x) for kv in values.items() for x in kv]), key)
+    return F.try_element_at(F.create_map(*[F.lit(x) for kv in values.items() for x in kv]), key)
 
 
 def decoded(feeds: DataFrame) -> DataFrame:

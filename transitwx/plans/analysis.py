@@ -121,7 +121,7 @@ def score_expression(model) -> F.Column:
     labels = list(indexer.labels)
     coef = [float(x) for x in lr.coefficients.toArray()]
     means = imputer.surrogateDF.first().asDict()
-    line_weight = F.element_at(
+    line_weight = F.try_element_at(
         F.create_map(*[x for i, label in enumerate(labels) for x in (F.lit(label), F.lit(coef[i]))]), F.col("_line")
     )
     margin = F.lit(float(lr.intercept)) + F.coalesce(line_weight, F.lit(0.0))

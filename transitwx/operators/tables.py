@@ -36,10 +36,11 @@ def read_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFra
 def anti_join(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
     """Rows of ``left`` whose key (compared null-safely) is not in ``right``.
 
-    The right side's keys are renamed first, so both sides may come from the
-    same table without ambiguous columns.
+    The right side is reduced to its distinct keys first (a partial
+    aggregate), so a key stored many times reaches the join once; its keys
+    are renamed, so both sides may come from the same table.
     """
-    r = right.select(*[F.col(k).alias(f"_r_{k}") for k in keys])
+    r = right.select(*[F.col(k).alias(f"_r_{k}") for k in keys]).distinct()
     cond = reduce(lambda a, b: a & b, [left[k].eqNullSafe(r[f"_r_{k}"]) for k in keys])
     return left.join(r, cond, "left_anti")
 

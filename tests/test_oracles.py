@@ -49,6 +49,7 @@ STREAMS = {
     "stream_windowed_disruptions": runs.stream_windowed_disruptions,
     "stream_disruption_episodes": runs.stream_disruption_episodes,
     "stream_rain_delay_counts": runs.stream_rain_delay_counts,
+    "stream_source": runs.stream_source,
 }
 
 ON_ENRICHED = {

@@ -22,6 +22,17 @@ def _messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return stream_table(spark, data_dir, "raw_messages")
 
 
+def stream_source(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw status topic read as a stream from its start, values as UTF-8 text.
+
+    Drains the topic into a file sink and returns what the stream delivered:
+    key, value text, and the position of each message.
+    """
+    out, ckpt = jobs.paths(work_dir(spark, "stream-source"), "source")
+    jobs.finish(jobs.run_source(_messages(spark, data_dir), out, ckpt))
+    return spark.read.parquet(out).select("key", "value", "topic", "partition", "offset")
+
+
 def stream_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """One snapshot per feed time from the raw topic, the first message seen for it."""
     out, ckpt = jobs.paths(work_dir(spark, "stream-dedup"), "dedup")

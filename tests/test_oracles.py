@@ -5,7 +5,18 @@ import os
 import pytest
 
 from compare import assert_same
-from transitwx.plans import cycle, enrichment, feed_health, line_history, messages, reports, snapshots, time_joins, weather
+from transitwx.plans import (
+    cycle,
+    enrichment,
+    feed_health,
+    line_history,
+    messages,
+    reports,
+    snapshots,
+    time_joins,
+    weather,
+    weather_effects,
+)
 from transitwx.sql import sql_text, with_enriched
 from transitwx.streaming import runs
 
@@ -70,6 +81,8 @@ ON_ENRICHED = {
     "status_change_feed": line_history.status_change_feed,
     "line_disruption_episodes": line_history.line_disruption_episodes,
     "daily_line_availability": line_history.daily_line_availability,
+    "disrupted_time_by_cause": line_history.disrupted_time_by_cause,
+    "rain_onset_delay_response": weather_effects.rain_onset_delay_response,
 }
 
 SCALES = ["sf0.01", "odd"]

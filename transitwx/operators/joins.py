@@ -108,6 +108,26 @@ def asof_forward(
     return out.select(*left.columns, *[F.col("_m")[c].alias(c) for c in [right_time, tiebreak, *payload]])
 
 
+def asof_backward(
+    left: DataFrame,
+    left_time: str,
+    right: DataFrame,
+    right_time: str = "time",
+    tiebreak: str = "_id",
+    payload: list[str] | None = None,
+    inclusive: bool = True,
+    slice_seconds: int = SLICE_SECONDS,
+) -> DataFrame:
+    """Each left row with the right row of the greatest time at or before its time.
+
+    With ``inclusive=False`` the right time must be strictly before. Ties go
+    to the lowest ``tiebreak``; a null left time or no such row gives nulls.
+    """
+    payload = payload if payload is not None else [c for c in right.columns if c not in (right_time, tiebreak)]
+    out = _asof(left, left_time, right, right_time, tiebreak, payload, False, inclusive, slice_seconds)
+    return out.select(*left.columns, *[F.col("_m")[c].alias(c) for c in [right_time, tiebreak, *payload]])
+
+
 def asof_nearest(
     left: DataFrame,
     left_time: str,

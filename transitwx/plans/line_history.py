@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from transitwx.functions import flags
-from transitwx.functions.times import local_date
+from transitwx.functions.times import epoch_to_local, local_date
 from transitwx.operators.series import fill_forward, with_neighbors
 from transitwx.plans.enrichment import enriched_rows
 
@@ -104,3 +104,32 @@ def availability(rows: DataFrame, hold: int = HOLD_SECONDS) -> DataFrame:
 def daily_line_availability(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per line and New York day, the share of observed time with good service."""
     return availability(timed_rows(spark, data_dir))
+
+
+def disrupted_time(rows: DataFrame, hold: int = HOLD_SECONDS) -> DataFrame:
+    """Per line and New York month: observed and disrupted seconds, and disrupted seconds by cause.
+
+    Time is weighted as in ``availability``: a row holds until the line's
+    next row, at most ``hold`` seconds. Causes may overlap.
+    """
+    nb = with_neighbors(rows, ["line"], "timestamp_unix_mta", [])
+    held = F.coalesce(F.least(F.col("next_timestamp_unix_mta") - F.col("timestamp_unix_mta"), F.lit(hold)), F.lit(hold))
+    dis = flags.is_disrupted("status")
+    month = F.date_format(epoch_to_local("timestamp_unix_mta"), "yyyy-MM")
+    per = nb.select("line", month.alias("month"), held.alias("_held"), dis.alias("_dis"), "signal_problem", "nypd_related", "sick_passenger")
+
+    def seconds(cond):
+        return F.sum(F.when(cond, F.col("_held")).otherwise(0)).cast("long")
+
+    return per.groupBy("line", "month").agg(
+        F.sum("_held").cast("long").alias("observed_seconds"),
+        seconds(F.col("_dis")).alias("disrupted_seconds"),
+        seconds(F.col("_dis") & (F.col("signal_problem") == 1)).alias("signal_seconds"),
+        seconds(F.col("_dis") & (F.col("nypd_related") == 1)).alias("nypd_seconds"),
+        seconds(F.col("_dis") & (F.col("sick_passenger") == 1)).alias("sick_seconds"),
+    )
+
+
+def disrupted_time_by_cause(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per line and month, how long the line was disrupted, and for how much of it each cause was named."""
+    return disrupted_time(timed_rows(spark, data_dir))

@@ -54,10 +54,11 @@ def with_neighbors(
     for c in carried:
         d = d.withColumn(f"_p_{c}", F.lag(c).over(w)).withColumn(f"_n_{c}", F.lead(c).over(w))
 
+    # Edges come from the windowed rows (first or last of their slice), so
+    # both branches read the one shuffle that feeds the window.
     packed = F.struct(*[F.col(c) for c in carried])
-    edges = df.groupBy(*keys, _slice(time_col, slice_seconds).alias("_slice")).agg(
-        F.min(packed).alias("_first"), F.max(packed).alias("_last")
-    )
+    edge_rows = d.where(F.col(f"_p_{time_col}").isNull() | F.col(f"_n_{time_col}").isNull())
+    edges = edge_rows.groupBy(*keys, "_slice").agg(F.min(packed).alias("_first"), F.max(packed).alias("_last"))
     ew = Window.partitionBy(*keys).orderBy("_slice")
     edges = edges.select(
         *keys,
@@ -89,7 +90,7 @@ def fill_forward(
     d = df.withColumn("_slice", _slice(order_col, slice_size))
     w = Window.partitionBy(*keys, "_slice").orderBy(order_col).rowsBetween(Window.unboundedPreceding, 0)
     d = d.withColumn("_in", F.last(value_col, ignorenulls=True).over(w))
-    per = df.where(F.col(value_col).isNotNull()).groupBy(*keys, _slice(order_col, slice_size).alias("_slice")).agg(
+    per = d.where(F.col(value_col).isNotNull()).groupBy(*keys, "_slice").agg(
         F.max_by(value_col, order_col).alias("_slast")
     )
     # Every slice of the left side needs a row in the ladder, with or without a value.
@@ -120,7 +121,7 @@ def running_max_before(
     d = df.withColumn("_slice", _slice(order_col, slice_size))
     w = Window.partitionBy(*keys, "_slice").orderBy(order_col).rowsBetween(Window.unboundedPreceding, -1)
     d = d.withColumn("_in", F.max(value_col).over(w))
-    per = df.groupBy(*keys, _slice(order_col, slice_size).alias("_slice")).agg(F.max(value_col).alias("_smax"))
+    per = d.groupBy(*keys, "_slice").agg(F.max(value_col).alias("_smax"))
     pw = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     per = per.select(*keys, "_slice", F.max("_smax").over(pw).alias("_before"))
     d = _join_on_keys(d, per, keys)

@@ -49,21 +49,27 @@ def _asof(
     m_type = r.schema["_m"].dataType
     null_m = F.lit(None).cast(m_type)
 
-    timed = left.where(F.col(left_time).isNotNull())
-    untimed = left.where(F.col(left_time).isNull()).withColumn("_m", null_m)
-
     def slice_of(c: str) -> Column:
         return F.floor(F.col(c) / slice_seconds).cast("long")
 
-    lrows = timed.withColumn("_t", F.col(left_time).cast("long")).withColumn("_side", F.lit(0)).withColumn("_m", null_m)
+    lrows = left.withColumn("_t", F.col(left_time).cast("long")).withColumn("_side", F.lit(0)).withColumn("_m", null_m)
     rrows = r.withColumn("_side", F.lit(1))
-    both = lrows.unionByName(rrows, allowMissingColumns=True).withColumn("_slice", slice_of("_t"))
+    # Left rows without a time match nothing; a hash spreads them over many
+    # window partitions so that many of them never meet in one task.
+    spread = F.when(F.col("_t").isNull(), F.pmod(F.xxhash64(*[F.col(c) for c in left.columns]), F.lit(1024))).otherwise(
+        F.lit(0)
+    )
+    both = (
+        lrows.unionByName(rrows, allowMissingColumns=True)
+        .withColumn("_slice", slice_of("_t"))
+        .withColumn("_spread", spread)
+    )
 
     # Right rows come before left rows at an equal time when equal counts.
     right_first = inclusive
     side_order = F.col("_side").desc() if right_first else F.col("_side").asc()
     time_order = F.col("_t").desc() if forward else F.col("_t").asc()
-    w = Window.partitionBy("_slice").orderBy(time_order, side_order).rowsBetween(Window.unboundedPreceding, 0)
+    w = Window.partitionBy("_slice", "_spread").orderBy(time_order, side_order).rowsBetween(Window.unboundedPreceding, 0)
     scanned = both.withColumn("_found", F.last("_m", ignorenulls=True).over(w)).where(F.col("_side") == 0)
 
     # Carry: per slice the right row nearest to the slice edge a left row
@@ -71,7 +77,13 @@ def _asof(
     # each slice the nearest such row in a later (or earlier) slice.
     edge = F.min("_m") if forward else F.max("_m")
     per_slice = r.groupBy(slice_of("_t").alias("_slice")).agg(edge.alias("_edge"))
-    slices = scanned.select("_slice").distinct().withColumn("_edge", F.lit(None).cast(m_type)).withColumn("_own", F.lit(1))
+    slices = (
+        scanned.where(F.col("_slice").isNotNull())
+        .select("_slice")
+        .distinct()
+        .withColumn("_edge", F.lit(None).cast(m_type))
+        .withColumn("_own", F.lit(1))
+    )
     ladder = slices.unionByName(per_slice.withColumn("_own", F.lit(0)))
     order = F.col("_slice").desc() if forward else F.col("_slice").asc()
     lw = Window.orderBy(order, F.col("_own").desc()).rowsBetween(Window.unboundedPreceding, -1)
@@ -80,12 +92,12 @@ def _asof(
         .where(F.col("_own") == 1)
         .select("_slice", "_carry")
     )
-    matched = (
+    found = F.when(F.col("_t").isNotNull(), F.coalesce(F.col("_found"), F.col("_carry")))
+    return (
         scanned.join(carry, "_slice", "left")
-        .withColumn("_m", F.coalesce(F.col("_found"), F.col("_carry")))
-        .drop("_found", "_carry", "_slice", "_side", "_t")
+        .withColumn("_m", found)
+        .drop("_found", "_carry", "_slice", "_spread", "_side", "_t")
     )
-    return matched.unionByName(untimed)
 
 
 def asof_forward(

@@ -134,13 +134,18 @@ def load_unique(spark: SparkSession, batch: DataFrame, table: str, schema: Struc
     return LoadReport(inserted=inserted, skipped=int(total.get["rows"]) - inserted)
 
 
-def refresh_serving(processed: DataFrame, serving: str) -> int:
-    """Replaces the serving copy with every processed row plus ``formatted_ts``; returns rows written."""
+def refresh_serving(processed: DataFrame, serving: str, fmt: str = "parquet", options: dict | None = None) -> int:
+    """Replaces the serving copy with every processed row plus ``formatted_ts``; returns rows written.
+
+    Every row is written in one job, the last partial chunk included. Another
+    ``fmt`` with connector ``options`` (a search index, say) replaces that
+    target instead of a Parquet folder.
+    """
     obs = Observation("serving")
     out = processed.withColumn("formatted_ts", epoch_to_instant("timestamp_unix_mta")).observe(
         obs, F.count(F.lit(1)).alias("rows")
     )
-    out.write.mode("overwrite").parquet(serving)
+    out.write.mode("overwrite").format(fmt).options(**(options or {})).save(serving)
     return int(obs.get["rows"])
 
 

@@ -82,7 +82,13 @@ def co_disruption_components(spark: SparkSession, data_dir: str, min_times: int
 MODEL_FEATURES = ["raining", "precip_proba_scaled", "precip_inten_scaled", "humidity_scaled", "temperature"]
 
 
-def delay_model(train: DataFrame):
+# Regularisation tried for the delay model: (strength, L1 share). Ridge
+# penalties only; strong ones shrink the line terms towards the common rate.
+REGULARISATION_GRID = [(0.01, 0.0), (0.1, 0.0), (0.3, 0.0), (1.0, 0.0)]
+HOLDOUT_SHARE = 0.2
+
+
+def delay_model(train: DataFrame, reg: float = 0.001, l1: float = 0.0):
     """A fitted pipeline: line one-hot, imputed weather measures, logistic regression on ``delay``."""
     from pyspark.ml import Pipeline
     from pyspark.ml.classification import LogisticRegression
@@ -94,11 +100,35 @@ def delay_model(train: DataFrame):
         OneHotEncoder(inputCols=["_line_idx"], outputCols=["_line_vec"], handleInvalid="keep"),
         Imputer(inputCols=numeric, outputCols=[f"{c}_i" for c in numeric], strategy="mean"),
         VectorAssembler(inputCols=["_line_vec", *[f"{c}_i" for c in numeric]], outputCol="_features"),
-        LogisticRegression(featuresCol="_features", labelCol="_label", regParam=0.001, maxIter=100, standardization=True),
+        LogisticRegression(
+            featuresCol="_features", labelCol="_label", regParam=reg, elasticNetParam=l1, maxIter=100, standardization=True
+        ),
     ]
     return Pipeline(stages=stages).fit(train)
 
 
+def log_loss(rows: DataFrame, probability) -> float:
+    """Mean log loss of ``probability`` against the ``_label`` column (one scalar)."""
+    p = F.least(F.greatest(probability, F.lit(1e-9)), F.lit(1 - 1e-9))
+    loss = -(F.col("_label") * F.log(p) + (1 - F.col("_label")) * F.log(1 - p))
+    return rows.agg(F.avg(loss).alias("l")).first()["l"]
+
+
+def choose_regularisation(train: DataFrame, grid=REGULARISATION_GRID, holdout: float = HOLDOUT_SHARE) -> tuple[float, float]:
+    """The grid entry with the lowest log loss on the latest ``holdout`` share of the training rows.
+
+    The split follows time, as the scoring does: fit on the earlier rows,
+    judge on the later ones. The cut point is one scalar quantile.
+    """
+    cut = train.agg(F.percentile_approx("timestamp_unix_mta", 1 - holdout, 10000).alias("c")).first()["c"]
+    early = train.where(F.col("timestamp_unix_mta") < cut)
+    late = train.where(F.col("timestamp_unix_mta") >= cut)
+    if cut is None or early.isEmpty() or late.isEmpty():
+        return grid[0]
+    scores = [(log_loss(late, score_expression(delay_model(early, reg, l1))), (reg, l1)) for reg, l1 in grid]
+    return min(scores)[1]
+
+
 def _model_frame(rows: DataFrame) -> DataFrame:
     return rows.select(
         "line",
@@ -140,7 +170,8 @@ def delay_from_weather_model(spark: SparkSession, data_dir: str, split_at: int =
     # Training passes over the rows several times; a checkpoint computes them once.
     train = rows.where(F.col("timestamp_unix_mta") < split_at).checkpoint()
     scored = rows.where(~(F.col("timestamp_unix_mta") < split_at) | F.col("timestamp_unix_mta").isNull())
-    p = score_expression(delay_model(train))
+    reg, l1 = choose_regularisation(train)
+    p = score_expression(delay_model(train, reg, l1))
     eps = 1e-9
     return scored.select(
         "line", "timestamp_unix_mta", "delay", F.least(F.greatest(p, F.lit(eps)), F.lit(1 - eps)).alias("probability")

@@ -63,11 +63,12 @@ def test_sessions_close_after_quiet_gap(spark):
 
 
 def test_enrichment_stream_restarts_and_rereads_weather(spark):
-    from transitwx.schemas import WEATHER_OBS
+    from transitwx.operators.tables import read_or_empty
+    from transitwx.schemas import ENRICHED, WEATHER_OBS
     from transitwx.streaming.jobs import read_enriched_messages, run_enrichment
 
     root = tempfile.mkdtemp(prefix="stream-")
-    landing, out, ckpt, wdir = (os.path.join(root, p) for p in ("landing", "out", "ckpt", "weather"))
+    landing, out, ckpt, wdir, table = (os.path.join(root, p) for p in ("landing", "out", "ckpt", "weather", "processed"))
     readings = [("w1", 1200, "Light Rain", 0.5, 0.1, 0.7, 50.0, 300.0, None, None, None, None, None)]
     spark.createDataFrame(readings, WEATHER_OBS).write.mode("append").parquet(wdir)
 
@@ -76,16 +77,18 @@ def test_enrichment_stream_restarts_and_rereads_weather(spark):
 
     delays = [{"line": "1", "status": "DELAYS", "raw_text": " Signal trouble "}, {"line": "1", "status": "GOOD SERVICE"}]
     land(spark, landing, [(1210, "a", delays), (2410, "b", [{"line": "2", "status": "DELAYS", "raw_text": "x"}])], 0)
-    jobs.finish(run_enrichment(stream_folder(spark, landing), weather, out, ckpt))
+    jobs.finish(run_enrichment(stream_folder(spark, landing), weather, out, ckpt, table))
     # A reading for the second bucket lands before the next batch.
     spark.createDataFrame([("w2", 2420, "Clear", 0.0, 0.0, 0.5, 40.0, 300.0, None, None, None, None, None)], WEATHER_OBS).write.mode(
         "append"
     ).parquet(wdir)
     land(spark, landing, [(1210, "c", [{"line": "9", "status": "DELAYS"}]), (2450, "d", [{"line": "3", "status": "SERVICE CHANGE"}])], 2)
-    jobs.finish(run_enrichment(stream_folder(spark, landing), weather, out, ckpt))
+    jobs.finish(run_enrichment(stream_folder(spark, landing), weather, out, ckpt, table))
     got = {(r.line, r.timestamp_unix_mta): r for r in read_enriched_messages(spark, out).collect()}
     assert set(got) == {("1", 1210), ("2", 2410), ("3", 2450)}
     first = got[("1", 1210)]
     assert (first.delay_text, first.signal_problem, first.raining, first.timestamp_unix_weather) == ("Signal trouble", 1, 1, 1200)
     assert got[("2", 2410)].timestamp_unix_weather is None
     assert got[("3", 2450)].timestamp_unix_weather == 2420
+    loaded = {(r.line, r.timestamp_unix_mta): tuple(r) for r in read_or_empty(spark, table, ENRICHED).collect()}
+    assert loaded == {k: tuple(v) for k, v in got.items()}

@@ -12,6 +12,7 @@ from transitwx.operators.tables import (
     merge_new,
     read_batches,
     read_or_empty,
+    read_serving,
     refresh_serving,
 )
 from transitwx.schemas import ENRICHED, ENRICHED_COLUMNS, STATUS_SNAPSHOT
@@ -84,7 +85,16 @@ def test_serving_keeps_every_row(spark):
     for n in (0, 49, 50, 51):
         rows = enriched(spark, [("L", i, None, "G") for i in range(n)])
         path = os.path.join(_scratch(), "serving")
-        assert refresh_serving(rows, path) == n
-        served = spark.read.parquet(path)
+        assert refresh_serving(enriched(spark, [("old", 1, None, "G")]), path).rows == 1
+        assert refresh_serving(rows, path).rows == n
+        served = read_serving(spark, path)
         assert served.count() == n
         assert served.where(F.col("formatted_ts") != F.timestamp_seconds("timestamp_unix_mta")).count() == 0
+
+
+def test_retried_write_after_commit_adds_nothing(spark):
+    store = os.path.join(_scratch(), "store")
+    df = spark.createDataFrame([("o1", "t", 1, None)], STATUS_SNAPSHOT)
+    assert append_batch(df, store, "9") is True
+    assert append_batch(df, store, "9") is False
+    assert read_batches(spark, store, STATUS_SNAPSHOT).count() == 1

@@ -8,6 +8,8 @@ new table version to a new folder, so a job never overwrites what it reads.
 from __future__ import annotations
 
 import os
+import time
+import uuid
 from dataclasses import dataclass
 from functools import reduce
 
@@ -18,14 +20,59 @@ from pyspark.sql.types import StringType, StructField, StructType
 from transitwx.functions.times import epoch_to_instant, local_date
 
 
+def _fs(spark: SparkSession, path: str):
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
+
 def store_exists(spark: SparkSession, path: str) -> bool:
     """True when ``path`` holds a readable table."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs, hpath = _fs(spark, path)
     return fs.exists(hpath) and len(fs.listStatus(hpath)) > 0
 
 
+def committed(spark: SparkSession, path: str) -> bool:
+    """True when a write to ``path`` finished: Spark's commit left its success marker."""
+    fs, hpath = _fs(spark, os.path.join(path, "_SUCCESS"))
+    return fs.exists(hpath)
+
+
+def write_once(df: DataFrame, path: str, partition_by: list[str] | None = None) -> bool:
+    """Writes ``df`` to ``path`` unless a committed write is already there; returns whether it wrote.
+
+    Nothing is ever deleted. Spark's commit protocol moves files into place
+    only when the job commits, so a repeated call after a write that landed
+    but was reported as failed finds the marker and adds nothing.
+    """
+    if committed(df.sparkSession, path):
+        return False
+    writer = df.write.mode("append")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(path)
+    return True
+
+
+def latest_version(spark: SparkSession, root: str, prefix: str) -> str | None:
+    """The committed folder ``root/<prefix><name>`` with the greatest name, or None."""
+    fs, hpath = _fs(spark, root)
+    if not fs.exists(hpath):
+        return None
+    names = sorted(
+        st.getPath().getName() for st in fs.listStatus(hpath) if st.isDirectory() and st.getPath().getName().startswith(prefix)
+    )
+    for name in reversed(names):
+        path = os.path.join(root, name)
+        if committed(spark, path):
+            return path
+    return None
+
+
+def version_name() -> str:
+    """A version folder name that sorts by creation time."""
+    return f"{int(time.time() * 1000):013d}-{uuid.uuid4().hex[:8]}"
+
+
 def read_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """The table at ``path``, or an empty frame of ``schema`` when there is none yet."""
     if store_exists(spark, path):
@@ -45,14 +92,13 @@ def anti_join(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
     return left.join(r, cond, "left_anti")
 
 
-def append_batch(df: DataFrame, store: str, write_id: str) -> None:
-    """Appends ``df`` as write ``write_id``; repeating the same write replaces it.
+def append_batch(df: DataFrame, store: str, write_id: str) -> bool:
+    """Appends ``df`` as write ``write_id``; repeating a committed write adds nothing.
 
-    Each write lands in its own folder, replaced as a whole on retry, so a
-    write that failed after landing some files and is then retried leaves
-    every record exactly once.
+    Each write lands in its own folder, so a retry of a write that landed
+    but was reported as failed leaves every record exactly once.
     """
-    df.write.mode("overwrite").parquet(os.path.join(store, f"write_id={write_id}"))
+    return write_once(df, os.path.join(store, f"write_id={write_id}"))
 
 
 def read_batches(spark: SparkSession, store: str, schema: StructType) -> DataFrame:
@@ -134,19 +180,35 @@ def load_unique(spark: SparkSession, batch: DataFrame, table: str, schema: Struc
     return LoadReport(inserted=inserted, skipped=int(total.get["rows"]) - inserted)
 
 
-def refresh_serving(processed: DataFrame, serving: str, fmt: str = "parquet", options: dict | None = None) -> int:
-    """Replaces the serving copy with every processed row plus ``formatted_ts``; returns rows written.
+@dataclass
+class Refresh:
+    path: str
+    rows: int
+
+
+def refresh_serving(processed: DataFrame, serving: str) -> Refresh:
+    """Writes every processed row plus ``formatted_ts`` as a new serving version.
 
-    Every row is written in one job, the last partial chunk included. Another
-    ``fmt`` with connector ``options`` (a search index, say) replaces that
-    target instead of a Parquet folder.
+    The whole copy is written in one job, the last partial chunk included,
+    into a new version folder under ``serving``; readers take the latest
+    committed version (``read_serving``), so the new copy replaces the old
+    one as a whole and rows gone from the processed table are gone from it.
     """
     obs = Observation("serving")
     out = processed.withColumn("formatted_ts", epoch_to_instant("timestamp_unix_mta")).observe(
         obs, F.count(F.lit(1)).alias("rows")
     )
-    out.write.mode("overwrite").format(fmt).options(**(options or {})).save(serving)
-    return int(obs.get["rows"])
+    path = os.path.join(serving, f"version={version_name()}")
+    write_once(out, path)
+    return Refresh(path, int(obs.get["rows"]))
+
+
+def read_serving(spark: SparkSession, serving: str) -> DataFrame:
+    """The latest committed serving version."""
+    path = latest_version(spark, serving, "version=")
+    if path is None:
+        raise FileNotFoundError(f"no serving version under {serving}")
+    return spark.read.parquet(path)
 
 
 def apply_updates(table: DataFrame, updates: DataFrame, keys: list[str], upsert: bool = False) -> DataFrame:
@@ -175,9 +237,9 @@ def apply_updates(table: DataFrame, updates: DataFrame, keys: list[str], upsert:
 
 
 def new_version(df: DataFrame, base: str, version: str) -> str:
-    """Writes ``df`` as a new table version folder under ``base`` and returns its path."""
+    """Writes ``df`` as table version ``version`` under ``base`` (once) and returns its path."""
     path = os.path.join(base, f"version={version}")
-    df.write.mode("overwrite").parquet(path)
+    write_once(df, path)
     return path
 
 

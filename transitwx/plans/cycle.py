@@ -22,7 +22,7 @@ from transitwx.functions.records import snapshot_message_value, utf8_bytes
 from transitwx.functions.times import with_local_epoch
 from transitwx.operators.enrich import enrich
 from transitwx.operators.lookups import after
-from transitwx.operators.tables import append_batch, load_unique, new_version, read_batches, refresh_serving
+from transitwx.operators.tables import append_batch, load_unique, new_version, read_batches, read_serving, refresh_serving
 from transitwx.plans.enrichment import enriched_rows, read_processed, write_processed
 from transitwx.plans.reports import rain_split
 from transitwx.schemas import ENRICHED, EXTRACT_CURSOR, MESSAGE, STATUS_SNAPSHOT
@@ -137,7 +137,7 @@ def run_cycle(spark: SparkSession, snapshots: DataFrame, weather: DataFrame, cur
     sent = spark.read.schema(MESSAGE).parquet(os.path.join(topic, f"write_id={ext.write_id}"))
     load = load_unique(spark, enrich_messages(sent, weather), processed, ENRICHED)
     served = refresh_serving(read_processed(spark, processed), serving)
-    return CycleReport(ext.found, ext.sent, load.inserted, load.skipped, served, processed, serving)
+    return CycleReport(ext.found, ext.sent, load.inserted, load.skipped, served.rows, processed, serving)
 
 
 def _cycle(spark: SparkSession, data_dir: str, name: str) -> CycleReport:
@@ -155,7 +155,7 @@ def run_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """One cycle, then the rain versus disruption panel over the rebuilt serving table."""
     r = _cycle(spark, data_dir, "dashboard")
-    return rain_split(spark.read.parquet(r.serving))
+    return rain_split(read_serving(spark, r.serving))
 
 
 def serving_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -164,7 +164,7 @@ def serving_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     processed, serving = os.path.join(root, "processed"), os.path.join(root, "serving")
     write_processed(enriched_rows(spark, data_dir), processed)
     refresh_serving(read_processed(spark, processed), serving)
-    return spark.read.parquet(serving)
+    return read_serving(spark, serving)
 
 
 @dataclass

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from transitwx.operators.enrich import WEATHER_COLUMNS, add_flags, enrich
 from transitwx.operators.joins import asof_forward
 from transitwx.operators.snapshots import dedup_snapshots, first_entry_per_line
-from transitwx.operators.tables import by_day, with_day
+from transitwx.operators.tables import by_day, with_day, write_once
 from transitwx.functions.times import time_bucket
 from transitwx.schemas import ENRICHED, ENRICHED_COLUMNS
 from transitwx.session import work_dir
@@ -29,7 +29,7 @@ def write_processed(rows: DataFrame, path: str) -> None:
     is written by one task (one row per line and feed time bounds a day's
     size), instead of every task writing a small file into every day.
     """
-    by_day(with_day(rows)).write.mode("overwrite").partitionBy("day").parquet(path)
+    write_once(by_day(with_day(rows)), path, ["day"])
 
 
 def read_processed(spark: SparkSession, path: str) -> DataFrame:

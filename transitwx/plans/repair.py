@@ -3,23 +3,20 @@
 A reading can land after the snapshots of its bucket were processed; those
 rows were written with null weather. The repair finds the days holding such
 rows whose bucket now has a reading, recomputes the weather, rain flag and
-scaled measures of those rows (rows that had weather keep it), stages the
-repaired days, and overwrites only those day partitions of the table.
+scaled measures of those rows (rows that had weather keep it), and writes
+only those day partitions, as a layer that readers lay over the table.
 """
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from transitwx.functions import flags
 from transitwx.operators.enrich import WEATHER_COLUMNS
-from transitwx.operators.tables import by_day
+from transitwx.operators.tables import by_day, store_exists, write_once
 from transitwx.operators.weather import earliest_per_bucket
 from transitwx.schemas import ENRICHED, ENRICHED_COLUMNS
-from transitwx.sources.tables import read_store
 
 WEATHER_DERIVED = ["timestamp_unix_weather", *WEATHER_COLUMNS, "raining", "precip_proba_scaled", "precip_inten_scaled", "humidity_scaled"]
 
@@ -41,11 +38,12 @@ def repaired_rows(rows: DataFrame, weather: DataFrame) -> DataFrame:
     return j.select(*[fixed.get(c, F.col(c)).alias(c) for c in ENRICHED_COLUMNS], *extra)
 
 
-def repair_missing_weather(spark: SparkSession, table: str, weather: DataFrame, staging: str) -> int:
-    """Rewrites the day partitions of ``table`` that hold repairable rows; returns days rewritten.
+def repair_missing_weather(spark: SparkSession, table: str, weather: DataFrame, out: str) -> int:
+    """Writes the repaired day partitions of ``table`` to ``out``; returns how many days.
 
-    The repaired days are first written to ``staging`` and read from there,
-    so the overwrite never reads the partitions it replaces.
+    Only days holding a row without weather whose bucket now has a reading
+    are rewritten, into ``out``; the table is read, never written.
+    ``read_repaired`` lays those days over the table.
     """
     current = spark.read.schema(_with_day_schema()).parquet(table)
     buckets = earliest_per_bucket(weather).select("rounded_timestamp")
@@ -56,18 +54,8 @@ def repair_missing_weather(spark: SparkSession, table: str, weather: DataFrame,
         .distinct()
     )
     affected = current.join(days, "day", "left_semi")
-    by_day(repaired_rows(affected, weather)).write.mode("overwrite").partitionBy("day").parquet(staging)
-    staged = spark.read.parquet(staging)
-    n = staged.select("day").distinct().count()
-    if n:
-        (
-            by_day(staged)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("day")
-            .parquet(table)
-        )
-    return n
+    write_once(by_day(repaired_rows(affected, weather)), out, ["day"])
+    return spark.read.parquet(out).select("day").distinct().count() if store_exists(spark, out) else 0
 
 
 def _with_day_schema():
@@ -76,9 +64,11 @@ def _with_day_schema():
     return StructType(list(ENRICHED.fields) + [StructField("day", StringType())])
 
 
-def read_repaired(spark: SparkSession, table: str) -> DataFrame:
-    return read_store(spark, table, ENRICHED)
-
-
-def staging_dir(root: str) -> str:
-    return os.path.join(root, "staging")
+def read_repaired(spark: SparkSession, table: str, repaired: str) -> DataFrame:
+    """The table with its repaired days taken from ``repaired`` and all other days unchanged."""
+    base = spark.read.schema(_with_day_schema()).parquet(table)
+    if not store_exists(spark, repaired):
+        return base.select(*ENRICHED_COLUMNS)
+    patch = spark.read.schema(_with_day_schema()).parquet(repaired)
+    kept = base.join(patch.select("day").distinct(), "day", "left_anti")
+    return kept.select(*ENRICHED_COLUMNS).unionByName(patch.select(*ENRICHED_COLUMNS))

@@ -74,4 +74,4 @@ def stream_rain_delay_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running line-row and delay counts split by rain, from the raw topic."""
     out, ckpt = jobs.paths(work_dir(spark, "stream-rain"), "rain")
     jobs.finish(jobs.run_rain_delay_counts(_messages(spark, data_dir), weather_obs(spark, data_dir), out, ckpt))
-    return spark.read.parquet(out).select("raining", F.col("rows").cast("long"), F.col("delays").cast("long"))
+    return jobs.read_complete(spark, out).select("raining", F.col("rows").cast("long"), F.col("delays").cast("long"))

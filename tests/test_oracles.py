@@ -9,6 +9,7 @@ from transitwx.plans import (
     cycle,
     enrichment,
     feed_health,
+    ingest,
     line_history,
     messages,
     reports,
@@ -54,6 +55,7 @@ DIRECT = {
     "local_to_epoch": snapshots.local_to_epoch,
     "timestamp_backfill": cycle.timestamp_backfill,
     "point_lookup": weather.point_lookup,
+    "weather_json_ingest": ingest.weather_json_ingest,
 }
 
 STREAMS = {

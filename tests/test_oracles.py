@@ -18,7 +18,7 @@ from transitwx.plans import (
     weather,
     weather_effects,
 )
-from transitwx.sql import sql_text, with_enriched
+from transitwx.sql import sql_text, with_enriched, with_relation
 from transitwx.streaming import runs
 
 DIRECT = {
@@ -108,3 +108,10 @@ def test_on_enriched(spark, name, scale):
 def test_stream_final_results(spark, name):
     d = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
     assert_same(STREAMS[name](spark, d), sql_text("transitwx.streaming", name), d)
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_observation_merge(spark, scale):
+    d = os.path.join(os.environ["TEST_DATA_DIR"], scale)
+    sql = with_relation(sql_text("transitwx.plans", "weather_obs_merge"), "ingested", sql_text("transitwx.plans", "weather_json_ingest"))
+    assert_same(ingest.weather_obs_merge(spark, d), sql, d)

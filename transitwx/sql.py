@@ -19,6 +19,15 @@ def sql_names(package: str) -> list[str]:
     return sorted(p.name[:-4] for p in resources.files(package).iterdir() if p.name.endswith(".sql"))
 
 
+def with_relation(body: str, name: str, statement: str) -> str:
+    """``body`` made self-contained: ``statement`` becomes the relation ``name`` it reads."""
+    lines = [ln for ln in body.strip().splitlines() if not ln.lstrip().startswith("--")]
+    text = "\n".join(lines)
+    if text.upper().startswith("WITH "):
+        return f"WITH {name} AS (\n{statement}\n),\n{text[5:]}"
+    return f"WITH {name} AS (\n{statement}\n)\n{text}"
+
+
 def with_enriched(body: str, package: str = "transitwx.plans", snapshots: str | None = None) -> str:
     """A statement over the enriched rows, made self-contained.
 
@@ -29,8 +38,4 @@ def with_enriched(body: str, package: str = "transitwx.plans", snapshots: str |
     enriched = sql_text(package, "delay_weather_enriched")
     if snapshots:
         enriched = enriched.replace("FROM status_snapshots", f"FROM ({snapshots})")
-    lines = [ln for ln in body.strip().splitlines() if not ln.lstrip().startswith("--")]
-    text = "\n".join(lines)
-    if text.upper().startswith("WITH "):
-        return f"WITH enriched AS (\n{enriched}\n),\n{text[5:]}"
-    return f"WITH enriched AS (\n{enriched}\n)\n{text}"
+    return with_relation(body, "enriched", enriched)

@@ -85,3 +85,26 @@ def test_route_filter_latest_vehicle_and_stops(spark):
     }
     assert got_stops == stops
     assert set(ROUTE_LINE_GROUPS.values()) == {"123", "456", "S", "ACE"}
+
+
+def test_status_crosscheck(spark):
+    from transitwx.plans.enrichment import enriched_rows
+
+    d = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    trips = defaultdict(set)
+    for f in decoded(spark, d):
+        for e in f.entities:
+            tu = e.trip_update
+            if tu is not None and tu.trip is not None and tu.trip.trip_id is not None:
+                group = ROUTE_LINE_GROUPS.get(tu.trip.route_id)
+                if group is not None:
+                    trips[(hour(f.header_timestamp), group)].add(tu.trip.trip_id)
+    status = defaultdict(lambda: [0, 0])
+    for r in enriched_rows(spark, d).collect():
+        s = status[(hour(r.timestamp_unix_mta), r.line)]
+        s[0] += 1
+        s[1] += r.delay
+    keys = set(trips) | set(status)
+    want = {k: (len(trips.get(k, ())), status[k][0] if k in status else 0, status[k][1] if k in status else 0) for k in keys}
+    got = {(r.hour_start, r.line): (r.trips, r.status_rows, r.delay_rows) for r in rtp.realtime_status_crosscheck(spark, d).collect()}
+    assert got == want

@@ -58,3 +58,23 @@ def test_forecast_document_fields(spark):
     assert ok.extra == {"dewPoint": "50.5", "icon": "rain"}
     assert [rows[p].reason for p in ("p1", "p2", "p3")] == ["no_time", "no_currently", "malformed"]
     assert rows["p4"].reason is None and rows["p4"].minute_status is None and rows["p4"].latitude is None
+
+
+def test_ingest_reruns_add_nothing(spark):
+    import os
+    import tempfile
+
+    from transitwx.plans.ingest import ingest_forecast_documents, ingest_status_documents
+    from transitwx.plans.realtime import ingest_realtime
+    from transitwx.sources.tables import read_table
+
+    d = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    root = tempfile.mkdtemp(prefix="ingest-")
+    for run in (0, 1):
+        s = ingest_status_documents(spark, read_table(spark, d, "status_xml"), f"{root}/snap", f"{root}/snap_rejects")
+        w = ingest_forecast_documents(spark, read_table(spark, d, "weather_json"), f"{root}/obs", f"{root}/obs_rejects")
+        r = ingest_realtime(spark, read_table(spark, d, "realtime_feeds"), f"{root}/rt", f"{root}/rt_rejects")
+        if run == 0:
+            assert s.accepted > 0 and w.accepted > 0 and r[0] > 0
+        else:
+            assert (s.accepted, s.rejected, w.accepted, w.rejected, r) == (0, 0, 0, 0, (0, 0))

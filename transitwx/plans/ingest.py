@@ -11,7 +11,7 @@ from __future__ import annotations
 import os
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -109,23 +109,25 @@ def merge_snapshots(spark: SparkSession, store: DataFrame, docs: DataFrame, out_
     lower path, already holds the same feed time and equal line list.
     """
     accepted = parsed_status(docs).where(F.col("reason").isNull()).select("path", *STATUS_SNAPSHOT.fieldNames())
-    accepted = accepted.persist()
-    fresh, merged = merge_new(store.select(*STATUS_SNAPSHOT.fieldNames()), accepted, ["timestamp_unix", "lines"], "path")
-    path = new_version(merged, out_base, version)
-    total, inserted = accepted.count(), spark.read.parquet(path).count() - store.count()
-    accepted.unpersist()
-    return MergeReport(path, inserted, total - inserted)
+    return _merge(store.select(*STATUS_SNAPSHOT.fieldNames()), accepted, ["timestamp_unix", "lines"], out_base, version)
+
+
+def _merge(store: DataFrame, accepted: DataFrame, keys: list[str], out_base: str, version: str) -> MergeReport:
+    """Writes store plus chosen new rows as a version; counts come from observed writes."""
+    seen, added = Observation("accepted"), Observation("inserted")
+    counted = accepted.observe(seen, F.count(F.lit(1)).alias("n"))
+    fresh, _ = merge_new(store, counted, keys, "path")
+    fresh = fresh.observe(added, F.count(F.lit(1)).alias("n"))
+    path = new_version(store.unionByName(fresh.select(*store.columns)), out_base, version)
+    inserted = int(added.get["n"])
+    return MergeReport(path, inserted, int(seen.get["n"]) - inserted)
 
 
 def merge_observations(spark: SparkSession, store: DataFrame, docs: DataFrame, out_base: str, version: str) -> MergeReport:
     """Merges accepted observations into the observation store as a new version, skipping stored times."""
     cols = WEATHER_OBS_FLAT.fieldNames()
-    accepted = parsed_forecasts(docs).where(F.col("reason").isNull()).select("path", *cols).persist()
-    fresh, merged = merge_new(store.select(*cols), accepted, ["time"], "path")
-    path = new_version(merged, out_base, version)
-    total, inserted = accepted.count(), spark.read.parquet(path).count() - store.count()
-    accepted.unpersist()
-    return MergeReport(path, inserted, total - inserted)
+    accepted = parsed_forecasts(docs).where(F.col("reason").isNull()).select("path", *cols)
+    return _merge(store.select(*cols), accepted, ["time"], out_base, version)
 
 
 def status_snapshot_merge(spark: SparkSession, data_dir: str) -> DataFrame:

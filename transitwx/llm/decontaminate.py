@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from transitwx.llm.hashing import SHINGLE, Words, mixed, word_chunks
+from transitwx.llm.store import small, stored
 from transitwx.session import table_path
 
 #: Largest Hamming distance of a candidate. A window is at most a sixteenth of its length off a
@@ -181,6 +182,13 @@ def find_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
     return found
 
 
+def without_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
+    """``docs`` without the documents that hold a benchmark item; all columns are kept."""
+    key = F.xxhash64("doc_id", "text")
+    leaks = find_leaks(docs.select(key.alias("doc_id"), "text"), items).select(F.col("doc_id").alias("_leak")).distinct()
+    return docs.join(small(stored(leaks, "leaks")), key == F.col("_leak"), "left_anti")
+
+
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Benchmark items held by stored documents."""
     return find_leaks(spark.read.parquet(table_path(data_dir, "documents")), spark.read.parquet(table_path(data_dir, "benchmark")))

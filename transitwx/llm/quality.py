@@ -131,6 +131,18 @@ def measured(text: Column, ratios: Column) -> Column:
     )
 
 
+def fails_rules(n_words: Column, n_repeat_words: Column) -> Column:
+    return (n_words < MIN_WORDS) | (100 * n_repeat_words > MAX_REPEATED_PERCENT * n_words)
+
+
+def without_rejected(docs: DataFrame, trusted: DataFrame) -> DataFrame:
+    """``docs`` without the documents that ``rate_quality`` rejects; all columns are kept."""
+    ratios = log_ratios(docs.select("doc_id", "text"), trusted).scalar()
+    rated = docs.withColumn("_ratios", ratios).withColumn("_m", measured(F.col("text"), F.col("_ratios")))
+    good = ~fails_rules(F.col("_m.n_words"), F.col("_m.n_repeat_words")) & (F.col("_m.score") >= MIN_SCORE)
+    return rated.where(good).drop("_ratios", "_m")
+
+
 def rate_quality(docs: DataFrame, trusted: DataFrame) -> DataFrame:
     """Every document's rule counts, score and verdict.
 
@@ -146,7 +158,7 @@ def rate_quality(docs: DataFrame, trusted: DataFrame) -> DataFrame:
     ratios = log_ratios(docs, trusted).scalar()
     rated = docs.select("doc_id", "text", ratios.alias("ratios"))
     rated = rated.select("doc_id", measured(F.col("text"), F.col("ratios")).alias("m")).select("doc_id", "m.*")
-    failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
+    failed = fails_rules(F.col("n_words"), F.col("n_repeat_words"))
     return rated.select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
         failed.alias("base_failed"), "score", (~failed & (F.col("score") >= MIN_SCORE)).alias("kept"),

@@ -180,6 +180,14 @@ def blank_out(text: Column, spans: Column) -> Column:
     return F.when(F.size(spans) == 0, text).otherwise(let(done, lambda d: F.concat(d["out"], F.substring(text, d["at"] + 1, F.length(text)))))
 
 
+def without_secrets(docs: DataFrame) -> DataFrame:
+    """``docs`` with every secret blanked out of the text and n_chars counted anew; no document goes."""
+    found = find_secrets(docs)
+    hit = F.size("secret_spans") > 0
+    found = found.withColumn("text", blank_out(F.col("text"), F.col("secret_spans")))
+    return found.withColumn("n_chars", F.when(hit, F.length("text").cast("long")).otherwise(F.col("n_chars"))).drop("secret_spans")
+
+
 def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts and places of secrets in every stored document."""
     found = find_secrets(spark.read.parquet(table_path(data_dir, "documents")).select("doc_id", "text"))

@@ -20,6 +20,8 @@ from transitwx.session import table_path
 BUCKETS = 1 << 15
 #: Trusted documents that the target model is fitted on, at most.
 TRUSTED_DOCS = 20_000
+#: Pseudo-count of each bucket on both sides of the ratio.
+PRIOR = 10.0
 #: Lowest mean log ratio of a kept document.
 MIN_SCORE = -0.15
 #: Fewest words, and the largest percentage of words in repeated windows, of a kept document.
@@ -59,12 +61,9 @@ def log_ratios(docs: DataFrame, trusted: DataFrame) -> DataFrame:
         F.sum("raw").alias("nr"),
     )
 
-    def log_share(n: Column, total: Column) -> Column:
-        return F.log((n + 1.0) / (total + float(BUCKETS)))
-
-    return listed.select(
-        F.transform("c", lambda x: log_share(x["target"], F.col("nt")) - log_share(x["raw"], F.col("nr"))).alias("ratios")
-    )
+    # Where the corpus is thin, both counts are small beside the prior, and the ratio says nothing.
+    share = F.when(F.col("nr") > 0, F.col("nt") / F.col("nr")).otherwise(0.0)
+    return listed.select(F.transform("c", lambda x: F.log(x["target"] + PRIOR) - F.log(x["raw"] * share + PRIOR)).alias("ratios"))
 
 
 def repeated_words(words: Column) -> Column:

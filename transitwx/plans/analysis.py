@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from transitwx.functions import flags
+from transitwx.operators.components import component_labels
 from transitwx.plans.enrichment import enriched_rows
 from transitwx.session import checkpoint_root
 
@@ -46,28 +47,10 @@ def co_disruption_edges(rows: DataFrame, min_times: int = MIN_SHARED_TIMES) -> D
     )
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
-    """Smallest-name label of each node's component, by iterative min-label propagation.
-
-    Each round joins labels across edges (both directions) and keeps the
-    least; the loop ends when no label changes. Lineage is cut with
-    ``checkpoint`` every round so the plan never grows with the rounds.
-    """
-    checkpoint_root(nodes.sparkSession)
-    both = edges.select("a", "b").unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b"))).checkpoint()
-    labels = nodes.select(F.col("node"), F.col("node").alias("label")).checkpoint()
-    for _ in range(max_rounds):
-        offered = both.join(labels.withColumnRenamed("node", "b"), "b").groupBy("a").agg(F.min("label").alias("offer"))
-        nxt = (
-            labels.join(offered.withColumnRenamed("a", "node"), "node", "left")
-            .select("node", F.least("label", F.coalesce("offer", "label")).alias("label"), (F.col("offer") < F.col("label")).alias("_moved"))
-            .checkpoint()
-        )
-        moved = nxt.where(F.col("_moved")).count()
-        labels = nxt.drop("_moved")
-        if moved == 0:
-            break
-    return labels
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+    """Label of each node: the least name in its component, or its own if it has no edge."""
+    labels = component_labels(edges).withColumnRenamed("label", "_label")
+    return nodes.join(labels, "node", "left").select("node", F.coalesce("_label", "node").alias("label"))
 
 
 def co_disruption_components(spark: SparkSession, data_dir: str, min_times: int = MIN_SHARED_TIMES) -> DataFrame:

@@ -32,3 +32,14 @@ def test_runs_send_only_newer_snapshots(spark):
     sent = [json.loads(bytes(r.value)) for r in read_batches(spark, topic, MESSAGE).collect()]
     assert sorted((m.get("timestamp_unix") or -1) for m in sent) == [-1, 10, 20, 30]
     assert all(m["lines"] == [{"line": "1", "status": "GOOD SERVICE"}] for m in sent)
+
+
+def test_a_repeated_run_saves_the_cursor_its_first_try_did_not(spark):
+    root = tempfile.mkdtemp(prefix="extract-")
+    topic = os.path.join(root, "topic")
+    none = read_batches(spark, os.path.join(root, "none"), EXTRACT_CURSOR)
+    incremental_extract(spark, snaps(spark, [10, 20]), none, topic, os.path.join(root, "lost"), "1")
+    again = incremental_extract(spark, snaps(spark, [10, 20, 30]), none, topic, os.path.join(root, "cursors"), "1")
+    assert (again.found, again.cursor) == (2, 20)
+    assert [r.last_timestamp_unix for r in read_batches(spark, os.path.join(root, "cursors"), EXTRACT_CURSOR).collect()] == [20]
+    assert read_batches(spark, topic, MESSAGE).count() == 2

@@ -28,4 +28,4 @@ def strip_markup(text) -> Column:
 
 def letter_terms(text) -> Column:
     """Lower-cased maximal runs of Unicode letters, in order, repeats kept."""
-    return F.regexp_extract_all(F.lower(as_col(text)), F.lit(_LETTER_RUN), 1)
+    return F.transform(F.regexp_extract_all(as_col(text), F.lit(_LETTER_RUN), 1), F.lower)

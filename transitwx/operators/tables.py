@@ -106,6 +106,11 @@ def read_batches(spark: SparkSession, store: str, schema: StructType) -> DataFra
     return read_or_empty(spark, store, schema)
 
 
+def read_batch(spark: SparkSession, store: str, write_id: str, schema: StructType) -> DataFrame:
+    """The rows of one write of ``append_batch``."""
+    return spark.read.schema(schema).parquet(os.path.join(store, f"write_id={write_id}"))
+
+
 def append_new(spark: SparkSession, df: DataFrame, store: str, keys: list[str], schema: StructType, partition_by: list[str] | None = None) -> int:
     """Appends the rows of ``df`` whose key is not in the store yet; returns rows appended.
 

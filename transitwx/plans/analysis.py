@@ -67,7 +67,7 @@ MODEL_FEATURES = ["raining", "precip_proba_scaled", "precip_inten_scaled", "humi
 
 # Regularisation tried for the delay model: (strength, L1 share). Ridge
 # penalties only; strong ones shrink the line terms towards the common rate.
-REGULARISATION_GRID = [(0.01, 0.0), (0.1, 0.0), (0.3, 0.0), (1.0, 0.0)]
+REGULARISATION_GRID = [(0.01, 0.0), (0.1, 0.0), (0.3, 0.0), (1.0, 0.0), (10.0, 0.0), (100.0, 0.0)]
 HOLDOUT_SHARE = 0.2
 
 

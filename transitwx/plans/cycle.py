@@ -15,14 +15,14 @@ import os
 import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from transitwx.functions.records import snapshot_message_value, utf8_bytes
 from transitwx.functions.times import with_local_epoch
 from transitwx.operators.enrich import enrich
 from transitwx.operators.lookups import after
-from transitwx.operators.tables import append_batch, load_unique, new_version, read_batches, read_serving, refresh_serving
+from transitwx.operators.tables import append_batch, load_unique, new_version, read_batch, read_batches, read_serving, refresh_serving
 from transitwx.plans.enrichment import enriched_rows, read_processed, write_processed
 from transitwx.plans.reports import rain_split
 from transitwx.schemas import ENRICHED, EXTRACT_CURSOR, MESSAGE, STATUS_SNAPSHOT
@@ -89,11 +89,11 @@ def incremental_extract(
     write_id = write_id or uuid.uuid4().hex[:12]
     c = saved_cursor(cursors)
     selected = snapshots if c is None else after(snapshots, "timestamp_unix", c)
-    obs = Observation("extract")
-    counted = selected.observe(obs, F.count(F.lit(1)).alias("rows"), F.max("timestamp_unix").alias("latest"))
-    publish(snapshot_messages(counted), topic, write_id)
-    found = int(obs.get["rows"])
-    latest = obs.get["latest"]
+    publish(snapshot_messages(selected), topic, write_id)
+    # Counted from what was published, so that a repeated call saves the cursor that its first try did not.
+    time = F.get_json_object(F.col("value").cast("string"), "$.timestamp_unix").cast("long")
+    sent = read_batch(spark, topic, write_id, MESSAGE).agg(F.count("*").alias("rows"), F.max(time).alias("latest")).first()
+    found, latest = sent["rows"], sent["latest"]
     if found > 0 and latest is not None:
         row = spark.createDataFrame([(int(latest), dt.datetime.now(dt.timezone.utc))], EXTRACT_CURSOR)
         append_batch(row, cursor_store, write_id)
@@ -177,10 +177,8 @@ def backfill_timestamps(snapshots: DataFrame, out_base: str, version: str) -> Ba
     """Recomputes every snapshot's ``timestamp_unix`` from its text into a new table version."""
     cols = STATUS_SNAPSHOT.fieldNames()
     fresh = with_local_epoch(snapshots.withColumnRenamed("timestamp_unix", "_old"), "timestamp", "timestamp_unix")
-    obs = Observation("backfill")
-    fresh = fresh.observe(obs, F.count_if(~F.col("_old").eqNullSafe(F.col("timestamp_unix"))).alias("changed"))
-    path = new_version(fresh.select(*cols), out_base, version)
-    return BackfillReport(path, int(obs.get["changed"]))
+    changed = fresh.where(~F.col("_old").eqNullSafe(F.col("timestamp_unix"))).count()
+    return BackfillReport(new_version(fresh.select(*cols), out_base, version), changed)
 
 
 def timestamp_backfill(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ FROM (
     SELECT line, timestamp_unix_mta, term, count(*) AS n
     FROM (
         SELECT line, timestamp_unix_mta,
-               unnest(regexp_extract_all(lower(regexp_replace(delay_text, '<[^>]*>', '', 'g')), '\pL+')) AS term
+               lower(unnest(regexp_extract_all(regexp_replace(delay_text, '<[^>]*>', '', 'g'), '\pL+'))) AS term
         FROM enriched WHERE delay_text IS NOT NULL
     ) GROUP BY line, timestamp_unix_mta, term
 ) GROUP BY line, term

@@ -2,6 +2,8 @@
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from transitwx.plans.ingest import parsed_forecasts, parsed_status
 from transitwx.schemas import LANDED_DOCUMENT
 
@@ -29,15 +31,16 @@ def test_status_document_fields(spark):
         STATUS.replace("5/15/2018 10:42:59 AM", "3/11/2018 2:30:00 AM"),
         STATUS[:200],
         "<service><timestamp>1/1/2018 12:00:00 AM</timestamp></service>",
+        STATUS + "junk",
     ]
     df = docs(spark, bodies)
     rows = {r.path: r for r in parsed_status(df.unionByName(df.limit(1))).collect()}
-    assert len(rows) == 6
+    assert len(rows) == 7
     ok = rows["p0"]
     assert ok.reason is None and ok.timestamp == "5/15/2018 10:42:59 AM" and ok.timestamp_unix == 1526395379
     assert [tuple(e) for e in ok.lines] == [("123", "DELAYS", " <b>Signal</b> problems \n"), ("L", "GOOD SERVICE", None), ("G", None, " \n ")]
     assert rows["p1"].oid != ok.oid and len(ok.oid) == 40
-    assert [rows[p].reason for p in ("p2", "p3", "p4")] == ["no_timestamp", "bad_time", "malformed"]
+    assert [rows[p].reason for p in ("p2", "p3", "p4", "p6")] == ["no_timestamp", "bad_time", "malformed", "malformed"]
     assert rows["p5"].reason is None and rows["p5"].lines == []
 
 
@@ -60,6 +63,18 @@ def test_forecast_document_fields(spark):
     assert rows["p4"].reason is None and rows["p4"].minute_status is None and rows["p4"].latitude is None
 
 
+def test_a_document_that_lands_again_adds_nothing(spark):
+    import tempfile
+
+    from transitwx.plans.ingest import ingest_status_documents
+
+    root = tempfile.mkdtemp(prefix="ingest-")
+    first = docs(spark, [STATUS, "<a"])
+    later = first.withColumn("landed_at", F.expr("landed_at + interval 1 hour"))
+    reports = [ingest_status_documents(spark, d, f"{root}/snapshots", f"{root}/rejects") for d in (first, later)]
+    assert [(r.accepted, r.rejected) for r in reports] == [(1, 1), (0, 0)]
+
+
 def test_ingest_reruns_add_nothing(spark):
     import os
     import tempfile

@@ -5,8 +5,9 @@ import os
 import tempfile
 
 from transitwx.operators.tables import read_batches
-from transitwx.plans.cycle import incremental_extract
-from transitwx.schemas import EXTRACT_CURSOR, MESSAGE, STATUS_SNAPSHOT
+from transitwx.plans.cycle import incremental_extract, run_cycle
+from transitwx.plans.enrichment import read_processed
+from transitwx.schemas import EXTRACT_CURSOR, MESSAGE, STATUS_SNAPSHOT, WEATHER_OBS
 
 
 def snaps(spark, times):
@@ -43,3 +44,15 @@ def test_a_repeated_run_saves_the_cursor_its_first_try_did_not(spark):
     assert (again.found, again.cursor) == (2, 20)
     assert [r.last_timestamp_unix for r in read_batches(spark, os.path.join(root, "cursors"), EXTRACT_CURSOR).collect()] == [20]
     assert read_batches(spark, topic, MESSAGE).count() == 2
+
+
+def test_a_cycle_loads_what_a_failed_one_published(spark):
+    root = tempfile.mkdtemp(prefix="cycle-")
+    topic, cursors = os.path.join(root, "topic"), os.path.join(root, "cursors")
+    weather = spark.createDataFrame([], WEATHER_OBS)
+    incremental_extract(spark, snaps(spark, [10, 20]), read_batches(spark, cursors, EXTRACT_CURSOR), topic, cursors)
+    for loaded in (3, 0):
+        r = run_cycle(spark, snaps(spark, [10, 20, 4000]), weather, read_batches(spark, cursors, EXTRACT_CURSOR), root)
+        assert (r.loaded, r.served) == (loaded, 3)
+    assert sorted(x.timestamp_unix_mta for x in read_processed(spark, r.processed).collect()) == [10, 20, 4000]
+    assert sorted((x.bucket_start, x.rows) for x in spark.read.parquet(r.panels).collect()) == [(0, 2), (3600, 1)]

@@ -32,3 +32,9 @@ def test_message_round_trip_keeps_text_exactly(spark):
     assert json.loads(out[1].j) == {"oid": "o2"}
     back = spark.createDataFrame([(bytes(r.v),) for r in out], "value binary").select(snapshot_from_json("value").alias("s")).select("s.*")
     assert sorted(tuple(r) for r in back.select("oid", "timestamp", "timestamp_unix").collect()) == [("o1", "1/1/2018 1:00:00 AM", 1514786400), ("o2", None, None)]
+
+
+def test_only_a_lone_json_object_counts(spark):
+    texts = {'{"a": {"b": [1, 2]}}': True, ' \n{} \n': True, '{"a": 1} junk': False, '{"a": 1}, {"b": 2}': False, '"{}"': False, "[{}]": False, "": False}
+    rows = spark.createDataFrame([(t,) for t in [*texts, None]], "t string").select("t", is_json_object("t").alias("o")).collect()
+    assert {r.t: r.o for r in rows} == {**texts, None: False}

@@ -1,5 +1,6 @@
 """Unique-key loads, retry-safe appends, updates, upserts, merges and serving."""
 
+import glob
 import os
 import tempfile
 
@@ -98,3 +99,14 @@ def test_retried_write_after_commit_adds_nothing(spark):
     assert append_batch(df, store, "9") is True
     assert append_batch(df, store, "9") is False
     assert read_batches(spark, store, STATUS_SNAPSHOT).count() == 1
+
+
+def test_retry_after_an_attempt_without_marker_adds_no_copies(spark):
+    store = os.path.join(_scratch(), "store")
+    df = spark.createDataFrame([("o1", "t", 1, None)], STATUS_SNAPSHOT)
+    append_batch(df, store, "9")
+    for marker in glob.glob(os.path.join(store, "*", "*", "*_SUCCESS*")) + glob.glob(os.path.join(store, "*", "*", "._SUCCESS*")):
+        os.remove(marker)
+    assert read_batches(spark, store, STATUS_SNAPSHOT).count() == 0
+    assert append_batch(df, store, "9") is True
+    assert read_batches(spark, store, STATUS_SNAPSHOT).count() == 1

@@ -32,13 +32,14 @@ def object_id(value) -> Column:
 
 
 def is_json_object(text) -> Column:
-    """True when the text is one well-formed JSON object."""
+    """True when the text is one well-formed JSON object and nothing else.
+
+    The parser stops after the first value of a text, so the text is put into
+    an array before a last element: that must then be the second one.
+    """
     t = as_col(text)
-    probe = F.from_json(t, "_corrupt_record string", {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record"})
-    return F.coalesce(
-        F.ltrim(t).startswith("{") & probe.isNotNull() & probe["_corrupt_record"].isNull(),
-        F.lit(False),
-    )
+    parts = F.from_json(F.concat(F.lit("["), t, F.lit(",0]")), "array<string>", _JSON_OPTIONS)
+    return F.coalesce(t.rlike(r"^\s*\{") & (F.size(parts) == 2) & (F.get(parts, F.lit(1)) == "0"), F.lit(False))
 
 
 def row_to_json(*cols) -> Column:

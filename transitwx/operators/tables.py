@@ -31,41 +31,34 @@ def store_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath) and len(fs.listStatus(hpath)) > 0
 
 
-def committed(spark: SparkSession, path: str) -> bool:
-    """True when a write to ``path`` finished: Spark's commit left its success marker."""
-    fs, hpath = _fs(spark, os.path.join(path, "_SUCCESS"))
-    return fs.exists(hpath)
+def finished_writes(spark: SparkSession, pattern: str) -> dict[str, str]:
+    """The data folders of finished writes whose paths match ``pattern``, by the last part of the path.
+
+    Each attempt at a write has a folder of its own, and Spark's commit leaves
+    a success marker in it. Attempts without a marker are never read; of
+    several with one, which hold the same rows, the last is.
+    """
+    fs, markers = _fs(spark, os.path.join(pattern, "attempt=*", "_SUCCESS"))
+    attempts = sorted(st.getPath().getParent().toString() for st in fs.globStatus(markers) or [])
+    return {os.path.basename(os.path.dirname(a)): a for a in attempts}
 
 
-def write_once(df: DataFrame, path: str, partition_by: list[str] | None = None) -> bool:
-    """Writes ``df`` to ``path`` unless a committed write is already there; returns whether it wrote.
+def write_once(df: DataFrame, path: str) -> bool:
+    """Writes ``df`` as the write ``path`` unless that has finished already; returns whether it wrote.
 
-    Nothing is ever deleted. Spark's commit protocol moves files into place
-    only when the job commits, so a repeated call after a write that landed
-    but was reported as failed finds the marker and adds nothing.
+    Nothing is ever deleted or added to: a retry after an attempt that stored
+    some or all rows but did not finish writes a new folder.
     """
-    if committed(df.sparkSession, path):
+    if finished_writes(df.sparkSession, path):
         return False
-    writer = df.write.mode("append")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+    df.write.parquet(os.path.join(path, f"attempt={version_name()}"))
     return True
 
 
 def latest_version(spark: SparkSession, root: str, prefix: str) -> str | None:
-    """The committed folder ``root/<prefix><name>`` with the greatest name, or None."""
-    fs, hpath = _fs(spark, root)
-    if not fs.exists(hpath):
-        return None
-    names = sorted(
-        st.getPath().getName() for st in fs.listStatus(hpath) if st.isDirectory() and st.getPath().getName().startswith(prefix)
-    )
-    for name in reversed(names):
-        path = os.path.join(root, name)
-        if committed(spark, path):
-            return path
-    return None
+    """The data folder of the finished write ``root/<prefix><name>`` with the greatest name, or None."""
+    found = finished_writes(spark, os.path.join(root, f"{prefix}*"))
+    return found[max(found)] if found else None
 
 
 def version_name() -> str:
@@ -83,12 +76,13 @@ def read_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFra
 def anti_join(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
     """Rows of ``left`` whose key (compared null-safely) is not in ``right``.
 
-    The right side is reduced to its distinct keys first (a partial
-    aggregate), so a key stored many times reaches the join once; its keys
-    are renamed, so both sides may come from the same table.
+    A key is a column or an SQL expression over columns. The right side is
+    reduced to its distinct keys first (a partial aggregate), so a key stored
+    many times reaches the join once; its keys are renamed, so both sides may
+    come from the same table.
     """
-    r = right.select(*[F.col(k).alias(f"_r_{k}") for k in keys]).distinct()
-    cond = reduce(lambda a, b: a & b, [left[k].eqNullSafe(r[f"_r_{k}"]) for k in keys])
+    r = right.select(*[F.expr(k).alias(f"_r_{i}") for i, k in enumerate(keys)]).distinct()
+    cond = reduce(lambda a, b: a & b, [F.expr(k).eqNullSafe(F.col(f"_r_{i}")) for i, k in enumerate(keys)])
     return left.join(r, cond, "left_anti")
 
 
@@ -103,12 +97,13 @@ def append_batch(df: DataFrame, store: str, write_id: str) -> bool:
 
 def read_batches(spark: SparkSession, store: str, schema: StructType) -> DataFrame:
     """All rows appended with ``append_batch``."""
-    return read_or_empty(spark, store, schema)
+    return read_batch(spark, store, "*", schema)
 
 
 def read_batch(spark: SparkSession, store: str, write_id: str, schema: StructType) -> DataFrame:
-    """The rows of one write of ``append_batch``."""
-    return spark.read.schema(schema).parquet(os.path.join(store, f"write_id={write_id}"))
+    """The rows of one write of ``append_batch``, none if it has not finished."""
+    folders = finished_writes(spark, os.path.join(store, f"write_id={write_id}")).values()
+    return spark.read.schema(schema).parquet(*folders) if folders else spark.createDataFrame([], schema)
 
 
 def append_new(spark: SparkSession, df: DataFrame, store: str, keys: list[str], schema: StructType, partition_by: list[str] | None = None) -> int:
@@ -203,8 +198,7 @@ def refresh_serving(processed: DataFrame, serving: str) -> Refresh:
     out = processed.withColumn("formatted_ts", epoch_to_instant("timestamp_unix_mta")).observe(
         obs, F.count(F.lit(1)).alias("rows")
     )
-    path = os.path.join(serving, f"version={version_name()}")
-    write_once(out, path)
+    path = new_version(out, serving, version_name())
     return Refresh(path, int(obs.get["rows"]))
 
 
@@ -242,10 +236,10 @@ def apply_updates(table: DataFrame, updates: DataFrame, keys: list[str], upsert:
 
 
 def new_version(df: DataFrame, base: str, version: str) -> str:
-    """Writes ``df`` as table version ``version`` under ``base`` (once) and returns its path."""
+    """Writes ``df`` as table version ``version`` under ``base`` (once) and returns its data folder."""
     path = os.path.join(base, f"version={version}")
     write_once(df, path)
-    return path
+    return finished_writes(df.sparkSession, path)[f"version={version}"]
 
 
 def merge_new(store: DataFrame, incoming: DataFrame, match_keys: list[str], winner: str) -> tuple[DataFrame, DataFrame]:

@@ -2,10 +2,9 @@
 
 ``incremental_extract`` sends every stored snapshot newer than the saved
 cursor as a keyed JSON message and saves a new cursor only after the whole
-write succeeded. ``run_cycle`` then enriches exactly the published
-snapshots, loads them under the unique (line, time) key, rebuilds the
-serving copy and recomputes the panels. Counters come from
-``DataFrame.observe`` on the writes themselves.
+write succeeded. ``run_cycle`` then enriches the published snapshots that are
+not loaded yet, loads them under the unique (line, time) key, rebuilds the
+serving copy and stores the hourly panels anew.
 """
 
 from __future__ import annotations
@@ -22,9 +21,19 @@ from transitwx.functions.records import snapshot_message_value, utf8_bytes
 from transitwx.functions.times import with_local_epoch
 from transitwx.operators.enrich import enrich
 from transitwx.operators.lookups import after
-from transitwx.operators.tables import append_batch, load_unique, new_version, read_batch, read_batches, read_serving, refresh_serving
+from transitwx.operators.tables import (
+    append_batch,
+    finished_writes,
+    load_unique,
+    new_version,
+    read_batch,
+    read_batches,
+    read_serving,
+    refresh_serving,
+    version_name,
+)
 from transitwx.plans.enrichment import enriched_rows, read_processed, write_processed
-from transitwx.plans.reports import rain_split
+from transitwx.plans.reports import hourly_panels, rain_split
 from transitwx.schemas import ENRICHED, EXTRACT_CURSOR, MESSAGE, STATUS_SNAPSHOT
 from transitwx.session import work_dir
 from transitwx.sources.tables import read_table, status_snapshots, weather_obs
@@ -127,17 +136,29 @@ class CycleReport:
     served: int
     processed: str
     serving: str
+    panels: str
 
 
 def run_cycle(spark: SparkSession, snapshots: DataFrame, weather: DataFrame, cursors: DataFrame, root: str) -> CycleReport:
-    """One extract, enrich, load and serve cycle under ``root``."""
-    topic, cursor_store = os.path.join(root, "topic"), os.path.join(root, "cursors")
+    """One extract, enrich, load and serve cycle under ``root``.
+
+    Loads all published writes that no earlier cycle has loaded, so snapshots
+    of a cycle that failed after its extract are not lost. A load repeated
+    after a failure adds nothing, since stored keys win.
+    """
+    topic, cursor_store, loads = (os.path.join(root, name) for name in ("topic", "cursors", "loads"))
     processed, serving = os.path.join(root, "processed"), os.path.join(root, "serving")
     ext = incremental_extract(spark, snapshots, cursors, topic, cursor_store)
-    sent = spark.read.schema(MESSAGE).parquet(os.path.join(topic, f"write_id={ext.write_id}"))
+    published, loaded = (finished_writes(spark, os.path.join(store, "write_id=*")) for store in (topic, loads))
+    waiting = sorted(published.keys() - loaded.keys())
+    sent = spark.read.schema(MESSAGE).parquet(*[published[name] for name in waiting])
     load = load_unique(spark, enrich_messages(sent, weather), processed, ENRICHED)
+    report = spark.createDataFrame([(load.inserted, load.skipped)], "inserted bigint, skipped bigint")
+    for name in waiting:
+        append_batch(report, loads, name.removeprefix("write_id="))
     served = refresh_serving(read_processed(spark, processed), serving)
-    return CycleReport(ext.found, ext.sent, load.inserted, load.skipped, served.rows, processed, serving)
+    panels = new_version(hourly_panels(spark.read.parquet(served.path)), os.path.join(root, "panels"), version_name())
+    return CycleReport(ext.found, ext.sent, load.inserted, load.skipped, served.rows, processed, serving, panels)
 
 
 def _cycle(spark: SparkSession, data_dir: str, name: str) -> CycleReport:

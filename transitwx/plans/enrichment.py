@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from transitwx.operators.enrich import WEATHER_COLUMNS, add_flags, enrich
 from transitwx.operators.joins import asof_forward
 from transitwx.operators.snapshots import dedup_snapshots, first_entry_per_line
-from transitwx.operators.tables import by_day, with_day, write_once
+from transitwx.operators.tables import by_day, with_day
+from transitwx.functions.flags import CAUSE_KEYWORDS
 from transitwx.functions.times import time_bucket
 from transitwx.schemas import ENRICHED, ENRICHED_COLUMNS
 from transitwx.session import work_dir
@@ -21,15 +22,28 @@ def enriched_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return enrich(status_snapshots(spark, data_dir), weather_obs(spark, data_dir))
 
 
+def enriched_statuses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Enriched line rows without delay texts and causes.
+
+    Notice texts are by far the widest data of a snapshot. They are left out
+    before the deduplication, so that they are neither read nor shuffled.
+    """
+    no_text = F.lit(None).cast("string").alias("raw_text")
+    lines = F.zip_with("lines.line", "lines.status", lambda line, status: F.struct(line.alias("line"), status.alias("status"), no_text))
+    snaps = status_snapshots(spark, data_dir).withColumn("lines", lines)
+    return enrich(snaps, weather_obs(spark, data_dir)).drop("delay_text", *CAUSE_KEYWORDS)
+
+
 def write_processed(rows: DataFrame, path: str) -> None:
     """Writes enriched rows as a table partitioned by New York day.
 
     Partitioning by day lets extract, repair and report jobs prune whole days
     instead of scanning the table. Rows are first shuffled by day so each day
     is written by one task (one row per line and feed time bounds a day's
-    size), instead of every task writing a small file into every day.
+    size), instead of every task writing a small file into every day. The
+    folder must be new: a retry after a failure takes another one.
     """
-    write_once(by_day(with_day(rows)), path, ["day"])
+    by_day(with_day(rows)).write.partitionBy("day").parquet(path)
 
 
 def read_processed(spark: SparkSession, path: str) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from transitwx.operators.tables import append_new, merge_new, new_version, read_or_empty
+from transitwx.operators.tables import append_new, merge_new, new_version, read_or_empty, write_once
 from transitwx.schemas import STATUS_SNAPSHOT, WEATHER_OBS, WEATHER_OBS_FLAT
 from transitwx.session import work_dir
 from transitwx.sources.documents import distinct_parsed, parse_forecast_json, parse_status_xml
@@ -51,8 +51,9 @@ def _ingest(spark: SparkSession, parsed: DataFrame, id_col: str, schema: T.Struc
     parsed = parsed.persist()
     accepted = parsed.where(F.col("reason").isNull()).select(*schema.fieldNames())
     rejected = parsed.where(F.col("reason").isNotNull()).select("path", F.col(id_col).alias("doc_id"), "reason")
-    n_ok = append_new(spark, accepted, store, [id_col], schema)
-    n_bad = append_new(spark, rejected, rejects, ["doc_id"], REJECT)
+    # An id is 8 digits of landing time, then the document's digest: a document that lands again keeps its first id.
+    n_ok = append_new(spark, accepted, store, [f"substring({id_col}, 9)"], schema)
+    n_bad = append_new(spark, rejected, rejects, ["substring(doc_id, 9)"], REJECT)
     parsed.unpersist()
     return IngestReport(n_ok, n_bad)
 
@@ -113,14 +114,23 @@ def merge_snapshots(spark: SparkSession, store: DataFrame, docs: DataFrame, out_
 
 
 def _merge(store: DataFrame, accepted: DataFrame, keys: list[str], out_base: str, version: str) -> MergeReport:
-    """Writes store plus chosen new rows as a version; counts come from observed writes."""
+    """Writes store plus chosen new rows as a version.
+
+    Counts come from the observed write, or from the stored rows when an
+    earlier call has written this version already.
+    """
     seen, added = Observation("accepted"), Observation("inserted")
     counted = accepted.observe(seen, F.count(F.lit(1)).alias("n"))
     fresh, _ = merge_new(store, counted, keys, "path")
     fresh = fresh.observe(added, F.count(F.lit(1)).alias("n"))
-    path = new_version(store.unionByName(fresh.select(*store.columns)), out_base, version)
-    inserted = int(added.get["n"])
-    return MergeReport(path, inserted, int(seen.get["n"]) - inserted)
+    merged = store.unionByName(fresh.select(*store.columns))
+    wrote = write_once(merged, os.path.join(out_base, f"version={version}"))
+    path = new_version(merged, out_base, version)
+    if wrote:
+        inserted, found = int(added.get["n"]), int(seen.get["n"])
+    else:
+        inserted, found = store.sparkSession.read.parquet(path).count() - store.count(), accepted.count()
+    return MergeReport(path, inserted, found - inserted)
 
 
 def merge_observations(spark: SparkSession, store: DataFrame, docs: DataFrame, out_base: str, version: str) -> MergeReport:

@@ -1,12 +1,12 @@
 -- Per line, delay rates in the hour before and the hour after rain begins.
 WITH r AS (
-    SELECT time, CASE WHEN contains(lower(summary), 'rain') THEN 1 ELSE 0 END AS raining
+    SELECT time, contains(lower(summary), 'rain') AS raining
     FROM (SELECT *, row_number() OVER (PARTITION BY time ORDER BY _id) AS rn FROM weather_obs WHERE time IS NOT NULL)
     WHERE rn = 1
 ),
 onsets AS (
-    SELECT time AS onset FROM (SELECT time, raining, lag(raining) OVER (ORDER BY time) AS prev FROM r)
-    WHERE raining = 1 AND prev = 0
+    SELECT time AS onset FROM (SELECT time, raining, lag(CASE WHEN NOT raining THEN time END) OVER (ORDER BY time) AS dry FROM r)
+    WHERE raining AND time - dry <= 3600
 ),
 rows AS (SELECT line, timestamp_unix_mta AS t, delay FROM enriched WHERE timestamp_unix_mta IS NOT NULL),
 back AS (SELECT rows.*, o.onset AS last_onset FROM rows ASOF LEFT JOIN onsets o ON o.onset <= rows.t),

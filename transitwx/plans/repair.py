@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from transitwx.functions import flags
 from transitwx.operators.enrich import WEATHER_COLUMNS
-from transitwx.operators.tables import by_day, store_exists, write_once
+from transitwx.operators.tables import by_day, store_exists
 from transitwx.operators.weather import earliest_per_bucket
 from transitwx.schemas import ENRICHED, ENRICHED_COLUMNS
 
@@ -54,7 +54,7 @@ def repair_missing_weather(spark: SparkSession, table: str, weather: DataFrame,
         .distinct()
     )
     affected = current.join(days, "day", "left_semi")
-    write_once(by_day(repaired_rows(affected, weather)), out, ["day"])
+    by_day(repaired_rows(affected, weather)).write.partitionBy("day").parquet(out)
     return spark.read.parquet(out).select("day").distinct().count() if store_exists(spark, out) else 0
 
 

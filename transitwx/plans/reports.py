@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from transitwx.functions.text import letter_terms, normalize_notice, strip_markup
 from transitwx.functions.times import epoch_to_local, time_bucket
-from transitwx.plans.enrichment import enriched_rows
+from transitwx.plans.enrichment import enriched_rows, enriched_statuses
 from transitwx.plans.line_history import disruption_episodes, timed_rows
 
 PANEL_WIDTH = 3600
@@ -41,7 +41,15 @@ def rain_split(rows: DataFrame) -> DataFrame:
 
 def disruptions_by_rain(spark: SparkSession, data_dir: str) -> DataFrame:
     """Are trains disrupted more when it rains? Counts and rates by rain flag."""
-    return rain_split(enriched_rows(spark, data_dir))
+    return rain_split(enriched_statuses(spark, data_dir))
+
+
+def hourly_panels(rows: DataFrame, width: int = PANEL_WIDTH) -> DataFrame:
+    """The measures of all time-bucket panels, from one pass over the rows."""
+    sums = ["service_change", "delay", "signal_problem", "nypd_related", "sick_passenger", "raining"]
+    names = ["service_changes", "delays", "signal_problems", "nypd_related", "sick_passengers", "raining_rows"]
+    means = ["temperature", "humidity_scaled", "ozone", "precip_proba_scaled", "precip_inten_scaled"]
+    return _panel(rows, width, *[_sum(c, n) for c, n in zip(sums, names)], *[F.avg(c).alias(f"avg_{c}") for c in means])
 
 
 def _panel(rows: DataFrame, width: int, *measures: Column) -> DataFrame:
@@ -77,12 +85,12 @@ def rain_signal_panel(rows: DataFrame, width: int = PANEL_WIDTH) -> DataFrame:
 
 def temperature_vs_disruptions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Panel: per hour, mean temperature beside service-change and delay counts."""
-    return temperature_panel(enriched_rows(spark, data_dir))
+    return temperature_panel(enriched_statuses(spark, data_dir))
 
 
 def humidity_and_ozone(spark: SparkSession, data_dir: str) -> DataFrame:
     """Panel: per hour, mean scaled humidity and mean ozone."""
-    return humidity_ozone_panel(enriched_rows(spark, data_dir))
+    return humidity_ozone_panel(enriched_statuses(spark, data_dir))
 
 
 def delay_type_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -150,7 +158,7 @@ def _rate(num: Column, den: Column) -> Column:
 
 def matched_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Enriched rows that found a weather reading."""
-    return enriched_rows(spark, data_dir).where(F.col("timestamp_unix_weather").isNotNull())
+    return enriched_statuses(spark, data_dir).where(F.col("timestamp_unix_weather").isNotNull())
 
 
 def wet_dry_counts(rows: DataFrame) -> DataFrame:
@@ -228,7 +236,7 @@ def monthly_weather_delay_report(spark: SparkSession, data_dir: str) -> DataFram
 
 def weather_delay_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per line, Pearson correlation of scaled precipitation probability and the delay flag."""
-    rows = enriched_rows(spark, data_dir).where(F.col("precip_proba_scaled").isNotNull())
+    rows = enriched_statuses(spark, data_dir).where(F.col("precip_proba_scaled").isNotNull())
     agg = rows.groupBy("line").agg(
         F.count(F.lit(1)).alias("n"),
         F.corr("precip_proba_scaled", "delay").alias("_corr"),

@@ -39,7 +39,7 @@ def drop_storage_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _snapshot_times(spark: SparkSession, data_dir: str) -> DataFrame:
-    return dedup_snapshots(status_snapshots(spark, data_dir)).select("oid", "timestamp_unix")
+    return dedup_snapshots(status_snapshots(spark, data_dir).select("oid", "timestamp_unix"))
 
 
 def weather_asof_join(spark: SparkSession, data_dir: str) -> DataFrame:

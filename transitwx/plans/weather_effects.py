@@ -9,21 +9,25 @@ from transitwx.functions import flags
 from transitwx.operators.joins import asof_backward, asof_forward
 from transitwx.operators.series import with_neighbors
 from transitwx.operators.weather import dedup_cached_readings
-from transitwx.plans.enrichment import enriched_rows
+from transitwx.plans.enrichment import enriched_statuses
 from transitwx.sources.tables import weather_obs
 
 ONSET_WINDOW_SECONDS = 3600
 
 
-def rain_onsets(weather: DataFrame) -> DataFrame:
-    """Times at which rain begins: a raining reading whose previous reading is dry.
+def rain_onsets(weather: DataFrame, window: int = ONSET_WINDOW_SECONDS) -> DataFrame:
+    """Times at which rain begins: a raining reading soon after one known to be dry.
 
-    Readings are first reduced to one per time; a first reading that is
-    already raining is not an onset, since the start is unknown.
+    Readings are first reduced to one per time. The reading before must have a
+    summary without rain and be at most ``window`` seconds older; otherwise
+    the start of the rain is unknown and the reading is not an onset.
     """
-    readings = dedup_cached_readings(weather).select("time", "_id", flags.rain_flag("summary").alias("raining"))
-    nb = with_neighbors(readings, [], "time", ["raining"])
-    return nb.where((F.col("raining") == 1) & (F.col("prev_raining") == 0)).select(
+    dry = F.col("summary").isNotNull() & (flags.rain_flag("summary") == 0)
+    readings = dedup_cached_readings(weather).select(
+        "time", "_id", flags.rain_flag("summary").alias("raining"), F.when(dry, F.col("time")).alias("dry_time")
+    )
+    nb = with_neighbors(readings, [], "time", ["dry_time"])
+    return nb.where((F.col("raining") == 1) & (F.col("time") - F.col("prev_dry_time") <= window)).select(
         F.col("time").alias("onset"), F.col("_id")
     )
 
@@ -56,4 +60,4 @@ def onset_response(rows: DataFrame, onsets: DataFrame, window: int = ONSET_WINDO
 
 def rain_onset_delay_response(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per line: delay rate in the hour before rain begins against the hour after."""
-    return onset_response(enriched_rows(spark, data_dir), rain_onsets(weather_obs(spark, data_dir)))
+    return onset_response(enriched_statuses(spark, data_dir), rain_onsets(weather_obs(spark, data_dir)))

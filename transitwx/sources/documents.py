@@ -84,7 +84,9 @@ def parse_status_xml(docs: DataFrame) -> DataFrame:
         {"ignoreSurroundingSpaces": "false", "mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record"},
     )
     d = docs.select(
-        "path", document_digest(F.col("path"), F.col("body")).alias("_digest"), "landed_at", parsed.alias("_x")
+        "path", document_digest(F.col("path"), F.col("body")).alias("_digest"), "landed_at", parsed.alias("_x"),
+        # The parser does not look behind the root element.
+        (~F.col("body").rlike(r">\s*$")).alias("_trailing"),
     )
     d = d.withColumn("timestamp", _blank_to_null(F.col("_x.timestamp")))
     d = with_local_epoch(d, "timestamp", "timestamp_unix")
@@ -98,7 +100,7 @@ def parse_status_xml(docs: DataFrame) -> DataFrame:
             _blank_to_null(e["text"]).alias("raw_text"),
         ),
     )
-    malformed = F.col("_x").isNull() | F.col("_x._corrupt_record").isNotNull()
+    malformed = F.col("_x").isNull() | F.col("_x._corrupt_record").isNotNull() | F.col("_trailing")
     reason = F.when(malformed, "malformed").when(ts.isNull(), "no_timestamp").when(epoch.isNull(), "bad_time")
     return d.select(
         "path",

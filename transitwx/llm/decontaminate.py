@@ -90,15 +90,19 @@ class ItemIndex:
         """Items and word positions of all windows whose fingerprint is within the radius of the item's.
 
         Windows slide over the texts of a chunk as if they were one; the
-        verification stays within a text.
+        verification stays within a text. The counts of several bits are summed
+        as one integer: what runs over from one count into the next cancels out
+        in the difference between two places.
         """
-        sums = np.zeros((len(words), 64), np.uint16)
-        np.cumsum(_bits(_pairs(words)), axis=0, dtype=np.uint16, out=sums[1:])
+        count = np.uint8 if max(self.groups) < 1 << 8 else np.uint16 if max(self.groups) < 1 << 16 else np.uint32
+        bits = _bits(_pairs(words)).astype(count, copy=False).view(np.uint64)
+        sums = np.zeros((len(words), bits.shape[1]), np.uint64)
+        np.cumsum(bits, axis=0, out=sums[1:])
         items, places = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
         for width, (members, prints, tables) in self.groups.items():
             start = np.arange(0, max(1, len(words) - width + 1), max(1, width // 8))
             end = np.minimum(start + width - 1, len(words) - 1)
-            found = _packed((sums[end] - sums[start]) > ((end - start) // 2).astype(np.uint16)[:, None])
+            found = _packed((sums[end] - sums[start]).view(count) > ((end - start) // 2).astype(count)[:, None])
             parts = found.view(np.uint16).reshape(-1, BLOCKS)
             close = tables[0][parts[:, 0]]
             for b in range(1, BLOCKS):

@@ -104,6 +104,14 @@ def test_best_branch_of_a_reply_tree(spark):
     assert got == [("t", 1, 1), ("t", 2, 3), ("t", 3, 5), ("t", 4, 6), ("u", 1, 1)]
 
 
+def test_trees_of_unequal_depth_and_loops(spark):
+    chain = [("deep", i, i - 1 if i > 1 else None, 1.0) for i in range(1, 38)]
+    rows = [*chain, ("flat", 1, None, 0.0), ("loop", 1, None, 0.0), ("loop", 2, 3, 9.0), ("loop", 3, 2, 9.0)]
+    frame = spark.createDataFrame(rows, "tree string, node long, parent long, score double")
+    got = sorted((r.tree, r.depth, r.node) for r in conversations.best_branches(frame).collect())
+    assert got == [*[("deep", i, i) for i in range(1, 38)], ("flat", 1, 1), ("loop", 1, 1)]
+
+
 def test_near_copies_share_a_group(corpus, prose):
     text = prose(3, 200)
     words = text.split()

@@ -8,10 +8,12 @@ with the parts that a model is trained on.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from transitwx.llm.store import stored
+from transitwx.llm.store import small, stored
 
 #: Marks of the template around a turn.
 TURN_START, TURN_END = "<|im_start|>", "<|im_end|>\n"
@@ -58,18 +60,28 @@ def best_branches(messages: DataFrame) -> DataFrame:
     )
     hops = [stored(links, "reply-links")]
     most = hops[0].count()
-    while (1 << (len(hops) - 1)) <= most and hops[-1].where("parent IS NOT NULL AND NOT lost").limit(1).count():
-        above = hops[-1].select(
+    roots: list[DataFrame] = []
+    while True:
+        # Trees whose messages have all reached the root leave here, so that deep trees alone go on.
+        rows, rooted = hops[-1], hops[-1].where("parent IS NULL AND NOT lost")
+        unfinished = stored(rows.where("parent IS NOT NULL AND NOT lost").select("tree").distinct(), "unfinished-trees")
+        if (1 << (len(hops) - 1)) > most or unfinished.isEmpty():
+            roots.append(rooted)
+            break
+        unfinished = small(unfinished)
+        roots.append(rooted.join(unfinished, "tree", "left_anti"))
+        rows = rows.join(unfinished, "tree", "left_semi")
+        above = rows.select(
             "tree", F.col("node").alias("parent"), F.col("parent").alias("p2"), F.col("total").alias("t2"), F.col("depth").alias("d2"), F.col("lost").alias("l2")
         )
-        further = hops[-1].join(above, ["tree", "parent"], "left").select(
+        further = rows.join(above, ["tree", "parent"], "left").select(
             "tree", "node", F.col("p2").alias("parent"),
             (F.col("total") + F.coalesce("t2", F.lit(0.0))).alias("total"),
             (F.col("depth") + F.coalesce("d2", F.lit(0))).alias("depth"),
             (F.col("lost") | F.coalesce("l2", F.lit(False))).alias("lost"),
         )
         hops.append(stored(further, "reply-links"))
-    rooted = hops[-1].where("parent IS NULL AND NOT lost")
+    rooted = reduce(DataFrame.unionByName, roots)
     leaves = rooted.join(hops[0].select("tree", F.col("parent").alias("node")).distinct(), ["tree", "node"], "left_anti")
     rank = F.struct(F.col("total") / F.col("depth"), "depth", "node")
     path = leaves.groupBy("tree").agg(F.max_by("node", rank).alias("node"))

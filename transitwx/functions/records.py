@@ -12,23 +12,36 @@ from transitwx.schemas import SNAPSHOT_MESSAGE
 _JSON_OPTIONS = {"mode": "PERMISSIVE"}
 
 
+def _json_text(value: Column) -> Column:
+    """A parsed JSON value if it is a string, else null: numbers and objects are not turned into text."""
+    return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
+
+
 def snapshot_from_json(value) -> Column:
     """Message bytes to a typed snapshot struct (timestamp, timestamp_unix, oid, lines).
 
     Unknown fields are ignored, a field of the wrong JSON type is null, and a
     value that is not a JSON object gives null in every field.
     """
-    return F.from_json(as_col(value).cast("string"), SNAPSHOT_MESSAGE, _JSON_OPTIONS)
-
-
-def object_id(value) -> Column:
-    """The record id of a message: ``_id.$oid`` when present, else ``oid``."""
+    text = as_col(value).cast("string")
     parsed = F.from_json(
-        as_col(value).cast("string"),
-        "oid string, _id struct<`$oid`: string>",
+        F.when(is_json_object(text), text),
+        "timestamp variant, timestamp_unix bigint, oid variant, lines array<struct<line: variant, status: variant, raw_text: variant>>",
         _JSON_OPTIONS,
     )
-    return F.coalesce(parsed["_id"]["$oid"], parsed["oid"])
+    entry_fields = ["line", "status", "raw_text"]
+    lines = F.transform(
+        parsed["lines"], lambda e: F.when(e.isNotNull(), F.struct(*[_json_text(e[c]).alias(c) for c in entry_fields]))
+    )
+    fields = {"timestamp": _json_text(parsed["timestamp"]), "timestamp_unix": parsed["timestamp_unix"], "oid": _json_text(parsed["oid"]), "lines": lines}
+    return F.struct(*[fields[f.name].alias(f.name) for f in SNAPSHOT_MESSAGE])
+
+
+def object_id(value) -> Column:
+    """The record id of a message: ``_id.$oid`` when it is a string, else ``oid`` when that is one."""
+    text = as_col(value).cast("string")
+    parsed = F.from_json(F.when(is_json_object(text), text), "oid variant, _id struct<`$oid`: variant>", _JSON_OPTIONS)
+    return F.coalesce(_json_text(parsed["_id"]["$oid"]), _json_text(parsed["oid"]))
 
 
 def is_json_object(text) -> Column:

@@ -4,14 +4,14 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from transitwx.functions.times import time_bucket
 from transitwx.operators import realtime as rt
 from transitwx.operators.tables import append_new, read_or_empty
-from transitwx.plans.enrichment import enriched_rows
+from transitwx.plans.enrichment import enriched_rows, enriched_statuses
 from transitwx.session import work_dir
 from transitwx.sources.gtfs_realtime import decode_feeds
 from transitwx.sources.tables import read_table
@@ -186,6 +186,60 @@ def realtime_stop_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def predicted_arrivals(feeds: DataFrame) -> DataFrame:
+    """Predicted arrivals with all their ids, and the fetch that predicted them."""
+    ents = rt.entities(feeds).where(F.col("e.trip_update").isNotNull())
+    trip = F.col("e.trip_update.trip")
+    stops = ents.select(
+        "fetch_id", "fetched_at", trip["route_id"].alias("route_id"), trip["trip_id"].alias("trip_id"),
+        trip["start_date"].alias("start_date"), F.explode("e.trip_update.stop_time_updates").alias("s"),
+    )
+    stops = stops.select("fetch_id", "fetched_at", "route_id", "trip_id", "start_date", F.col("s.stop_id").alias("stop_id"), F.col("s.arrival_time").alias("arrival_time"))
+    return stops.dropna(subset=["route_id", "trip_id", "stop_id", "arrival_time"])
+
+
+def headways(arrivals: DataFrame, delay_hours: DataFrame) -> DataFrame:
+    """Per route and stop, the distribution of seconds between one trip's predicted arrival and the next.
+
+    ``arrivals`` is as ``predicted_arrivals`` gives it; a trip counts once at a
+    stop, as the last fetch that lists it there predicts. ``delay_hours``
+    (hour_start, line) holds the hours in which a line group had delays; gaps
+    that begin in them are also averaged by themselves.
+    """
+    trip = ["trip_id", "start_date"]
+    place = ["fetch_id", "fetched_at", "route_id", "stop_id"]
+    # Dealt by fetch and stop once, for both the aggregation and the window; a group is one fetch's trips at a stop.
+    once = arrivals.repartition(*place).groupBy(*place, *trip).agg(F.min("arrival_time").alias("arrival"))
+    following = F.lead("arrival").over(Window.partitionBy(*place).orderBy("arrival", "trip_id", F.col("start_date").asc_nulls_first()))
+    gaps = once.withColumn("gap", (following - F.col("arrival")).cast("long"))
+    last = gaps.groupBy("route_id", "stop_id", *trip).agg(
+        F.max_by(F.struct("arrival", "gap"), F.struct("fetched_at", "fetch_id")).alias("last")
+    )
+    last = last.where("last.gap IS NOT NULL").select(
+        "route_id", "stop_id", "last.gap", time_bucket("last.arrival", 3600).alias("hour_start"),
+        rt.mapping(rt.ROUTE_LINE_GROUPS, F.col("route_id")).alias("line"),
+    )
+    marked = last.join(delay_hours.select("hour_start", "line", F.lit(True).alias("delays")), ["hour_start", "line"], "left")
+    in_delays = F.when(F.col("delays"), F.col("gap"))
+    return marked.groupBy("route_id", "stop_id").agg(
+        F.count("gap").alias("gaps"),
+        F.avg("gap").alias("mean_gap"),
+        F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY gap)").cast("long").alias("median_gap"),
+        F.expr("percentile_disc(0.9) WITHIN GROUP (ORDER BY gap)").cast("long").alias("p90_gap"),
+        F.max("gap").alias("max_gap"),
+        F.count(in_delays).alias("delay_gaps"),
+        F.avg(in_delays).alias("delay_mean_gap"),
+    )
+
+
+def realtime_headways(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gaps between predicted trains at every stop, overall and in hours with reported delays."""
+    delayed = enriched_statuses(spark, data_dir).where("delay = 1")
+    hours = delayed.select(time_bucket("timestamp_unix_mta", 3600).alias("hour_start"), "line").distinct()
+    polls = decode_feeds(read_table(spark, data_dir, "realtime_polls"))
+    return headways(predicted_arrivals(polls), hours)
+
+
 def realtime_status_crosscheck(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per hour and line group: realtime trip counts beside status-feed rows and delays."""
     s = trip_sightings(decoded_feeds(spark, data_dir)).where((F.col("kind") == "trip") & F.col("trip_id").isNotNull())

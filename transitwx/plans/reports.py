@@ -7,7 +7,7 @@ single task whole.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from transitwx.functions.text import letter_terms, normalize_notice, strip_markup
@@ -209,6 +209,11 @@ def delay_rate_by_hour_of_day(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def date_month(time_col: str) -> Column:
+    """The New York month of an epoch time, as yyyy-MM."""
+    return F.date_format(epoch_to_local(time_col), "yyyy-MM")
+
+
 def monthly_weather_delay_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly per-line disruptions, rain exposure and weather coverage."""
     rows = timed_rows(spark, data_dir)
@@ -216,7 +221,7 @@ def monthly_weather_delay_report(spark: SparkSession, data_dir: str) -> DataFram
     wet = F.col("raining") == 1
     dry = matched & (F.col("raining") == 0)
     agg = rows.groupBy(
-        "line", F.date_format(epoch_to_local("timestamp_unix_mta"), "yyyy-MM").alias("month")
+        "line", date_month("timestamp_unix_mta").alias("month")
     ).agg(
         _rows(),
         _sum("delay", "delays"),
@@ -278,6 +283,51 @@ def delay_cause_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+# A notice has a cause if one of its words begins with one of the cause's stems.
+CAUSE_STEMS = {
+    "signal": ["signal"],
+    "police": ["nypd", "police"],
+    "medical": ["sick", "medical", "ems", "injur"],
+    "track": ["track", "rail", "switch"],
+    "weather": ["weather", "rain", "snow", "ice", "icy", "flood", "storm"],
+    "crowding": ["crowd", "overcrowd"],
+}
+
+
+def cause_classes(terms: Column) -> Column:
+    """The causes that a notice's words name, or ``other``."""
+
+    def begins(stems: list[str]) -> Column:
+        return F.exists(terms, lambda t: t.rlike(f"^(?:{'|'.join(stems)})"))
+
+    found = F.array_compact(F.array(*[F.when(begins(stems), F.lit(name)) for name, stems in CAUSE_STEMS.items()]))
+    return F.when(F.size(found) > 0, found).otherwise(F.array(F.lit("other")))
+
+
+def count_causes(rows: DataFrame) -> DataFrame:
+    """Per line, New York month and cause: rows, distinct notices, and the share of the month's notices.
+
+    Expects line, timestamp_unix_mta, delay_text and text_norm. Notices without
+    words are left out. Equal notices are counted together before they are
+    dealt out by cause, and travel as digests.
+    """
+    worded = rows.where(F.col("timestamp_unix_mta").isNotNull()).select(
+        "line", date_month("timestamp_unix_mta").alias("month"), F.md5("text_norm").alias("notice"), letter_terms(strip_markup("delay_text")).alias("terms")
+    )
+    worded = worded.where(F.size("terms") > 0).withColumn("causes", cause_classes(F.col("terms")))
+    per_notice = worded.groupBy("line", "month", "notice", "causes").agg(_rows())
+    # The empty cause stands for all notices of a line and month.
+    dealt = per_notice.select("line", "month", "notice", "rows", F.explode(F.array_append("causes", F.lit(""))).alias("cause_class"))
+    counts = dealt.groupBy("line", "month", "cause_class").agg(_sum("rows", "rows"), F.count_distinct("notice").alias("notices"))
+    every = F.max(F.when(F.col("cause_class") == "", F.col("rows"))).over(Window.partitionBy("line", "month"))
+    return counts.withColumn("share", F.col("rows") / every).where("cause_class <> ''")
+
+
+def notice_cause_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What disrupts each line: delay notices by cause and month."""
+    return count_causes(notices(spark, data_dir))
+
+
 def approx_distinct_delay_texts(spark: SparkSession, data_dir: str, rsd: float = 0.02) -> DataFrame:
     """Per line, a HyperLogLog++ estimate of distinct normalised delay notices."""
     return notices(spark, data_dir).groupBy("line").agg(

@@ -112,6 +112,7 @@ TABLES = {
     "weather_json": LANDED_DOCUMENT,
     "raw_messages": RAW_MESSAGE,
     "realtime_feeds": REALTIME_FEED,
+    "realtime_polls": REALTIME_FEED,
     "extract_cursor": EXTRACT_CURSOR,
 }
 

@@ -165,6 +165,26 @@ def test_main_text_of_a_page():
     assert page_text.main_text(None) == page_text.main_text("") == page_text.main_text("<p></p>") == ""
 
 
+@pytest.mark.parametrize(
+    "page",
+    [
+        "<nav>Home</nav><article>{head}<div class=body>{body}</div></article><footer>Me</footer>",
+        "<nav>Home</nav><main><header>{head}</header><article><div>{body}</div></article></main><footer>Me</footer>",
+        "<nav>Home</nav><div id=page>{head}<div class=share>Share</div><div class=body>{body}</div></div><div>Log in</div><footer>Me</footer>",
+        "<nav>Home</nav>{head}<div class=body>{body}</div><footer>Me</footer>",
+    ],
+)
+def test_headline_and_lead_outside_the_body_element_stay(page):
+    body = [f"Paragraph {i} " + "goes on, and on. " * 18 + "End." for i in range(60)]
+    html = page.format(head="<h1>Headline</h1><p>A short lead, in one sentence.</p>", body="".join(f"<p>{p}</p>" for p in body))
+    assert page_text.main_text(f"<html><body>{html}</body></html>").split("\n\n") == ["Headline", "A short lead, in one sentence.", *body]
+
+
+def test_unmarked_text_around_an_article_with_its_own_heading_is_left_out():
+    page = "<body><div><h1>Site</h1>Log in</div><nav>Home</nav><article><h2>Head</h2><div><p>One sentence, and another.</p></div></article></body>"
+    assert page_text.main_text(page) == "Head\n\nOne sentence, and another."
+
+
 def test_languages_from_text_and_other_evidence(spark):
     words = {"en": "the quick brown fox and the lazy dog went there", "de": "der schnelle braune fuchs und der faule hund ging dahin"}
     docs = spark.createDataFrame([(i, words[k], k) for i, k in enumerate(["en", "de"] * 20)], "doc_id long, text string, lang string")

@@ -3,15 +3,15 @@
 Text nodes that share a path of tags from the root belong together. For each
 path the characters and the punctuation per text node are measured, smoothed
 over neighbouring paths and fused into one score; paths that reach a share of
-the page's mean score hold content. The main text is every block below the
-element that all content paths share.
+the page's mean score hold content. The main text is every block of the
+article around the element that all content paths share.
 """
 
 from __future__ import annotations
 
 import html
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -37,6 +37,7 @@ _ASIDE_NAMES = frozenset(
 #: A new element of the key ends open elements of the value up to the nearest container.
 _CLOSES = {"li": {"li"}, "td": {"td", "th"}, "th": {"td", "th"}, "tr": {"tr", "td", "th"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "option": {"option"}}
 _CONTAINERS = frozenset("article aside blockquote body div dl footer form header html main nav ol section table td th ul".split())
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 #: Share of the page's mean score that a content path reaches.
 THRESHOLD = 0.5
 _PUNCTUATION = re.compile(r"[.,;:!?。，、]")
@@ -116,7 +117,7 @@ def main_text(page: str | None) -> str:
         if not aside and tuple(t for t, _ in blocks) in content:
             parent = blocks[:-1] if blocks and blocks[-1][0] not in _CONTAINERS else blocks
             weight[parent] = weight.get(parent, 0) + len(text)
-    root = shared_root(weight)
+    root = article_root(nodes, shared_root(weight))
     out: list[str] = []
     last = None
     for path, block, text, aside in nodes:
@@ -129,9 +130,33 @@ def main_text(page: str | None) -> str:
     return "\n\n".join(t for t in (" ".join(b.split()) for b in out) if t)
 
 
-def shared_root(weight: dict[tuple, int]) -> tuple:
+def article_root(nodes: list[tuple[tuple[tuple[str, int], ...], int, str, bool]], root: tuple) -> tuple:
+    """The element that holds the whole article around ``root``, the element of its body.
+
+    That is the enclosing article or main element, or else the nearest one that
+    adds text, if none of that is aside. If the headline stands further out, the
+    element that holds both is taken; an article that begins with a heading of
+    its own looks for it in the main element only.
+    """
+    texts = [(tuple(x for x in path if x[0] not in _INLINE), aside) for path, _, text, aside in nodes if text and not text.isspace()]
+    whole = next((root[: k + 1] for tag in ("article", "main") for k, x in enumerate(root) if x[0] == tag), None)
+    if whole is None:
+        around = [(shared_root([root, path]), aside) for path, aside in texts if path[: len(root)] != root]
+        nearest = max((len(shared) for shared, _ in around), default=len(root))
+        whole = root if any(aside for shared, aside in around if len(shared) == nearest) else root[:nearest]
+    tags = [(path, {t for t, _ in path}) for path, aside in texts if not aside]
+    headlines = next((found for level in ("h1", "h2") if (found := [path for path, held in tags if level in held])), [])
+    if any(path[: len(whole)] == whole for path in headlines):
+        return whole
+    outer = max((shared_root([whole, path]) for path in headlines), key=len, default=whole)
+    first = next((held for path, held in tags if path[: len(whole)] == whole), set())
+    titled = whole[-1:] and whole[-1][0] == "article" and first & _HEADINGS
+    return whole if titled and all(t != "main" for t, _ in outer) else outer
+
+
+def shared_root(paths: Iterable[tuple]) -> tuple:
     """The longest path that all content shares."""
-    root, *others = weight
+    root, *others = paths
     for path in others:
         same = 0
         while same < min(len(root), len(path)) and root[same] == path[same]:

@@ -165,6 +165,63 @@ def test_main_text_of_a_page():
     assert page_text.main_text(None) == page_text.main_text("") == page_text.main_text("<p></p>") == ""
 
 
+def test_licences_are_named_in_many_ways(corpus, prose):
+    # Notices as projects word them, and made-up sentences that only talk about licenses.
+    cases = [
+        ("Licensed under the Apache License, Version 2.0.", ["Apache-2.0"]),
+        ("Released under the MIT License.", ["MIT"]),
+        ("This work is licensed under the GNU General Public License, version 3.", ["GPL-3.0"]),
+        ("Licensed under CC BY-NC 4.0.", ["CC-BY-NC-4.0"]),
+        ("Licensed under the MIT License", ["MIT"]),
+        ("This project is MIT licensed.", ["MIT"]),
+        ("License: MIT", ["MIT"]),
+        ("## License\n\nMIT", ["MIT"]),
+        ("MIT License\n\nCopyright (c) 2020 X", ["MIT"]),
+        (" * This program is free software: you can redistribute it and/or modify\n * it under the terms of the GNU General Public License as published by\n * the Free Software Foundation, either version 3 of the License, or\n * (at your option) any later version.\n", ["GPL-3.0"]),
+        ("# This library is free software; you can redistribute it and/or\n# modify it under the terms of the GNU Lesser General Public\n# License as published by the Free Software Foundation; either\n# version 2.1 of the License, or (at your option) any later version.", ["LGPL-2.1"]),
+        ("it under the terms of the GNU Affero General Public License as published by the Free Software Foundation, either version 3 of the License. You may modify it under the terms of the GNU Affero General Public License, version 3", ["AGPL-3.0"]),
+        ("This Source Code Form is subject to the terms of the Mozilla Public\nLicense, v. 2.0. If a copy of the MPL was not distributed with this", ["MPL-2.0"]),
+        ("// SPDX-License-Identifier: GPL-2.0-only", ["GPL-2.0"]),
+        ("/* SPDX-License-Identifier: (GPL-2.0-or-later WITH Classpath-exception-2.0 OR BSD-3-Clause) */", ["BSD-3-Clause", "GPL-2.0"]),
+        ("SPDX-License-Identifier: MulanPSL-2.0\nfoo", ["MulanPSL-2.0"]),
+        ("SPDX-License-Identifier: Apache-2.0 OR MIT", ["Apache-2.0", "MIT"]),
+        ("Licensed under either of Apache License, Version 2.0 or MIT license at your option.", ["Apache-2.0", "MIT"]),
+        ("dual-licensed under the MIT and Apache 2.0 licenses", ["Apache-2.0", "MIT"]),
+        ("This work is licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License.", ["CC-BY-NC-SA-4.0"]),
+        ("Text is available under the Creative Commons Attribution-ShareAlike License 4.0; additional terms", ["CC-BY-SA-4.0"]),
+        ("see https://creativecommons.org/licenses/by-nd/3.0/", ["CC-BY-ND-3.0"]),
+        ("Photo: Ann, CC BY-SA 2.0", ["CC-BY-SA-2.0"]),
+        ("released under CC0 1.0", ["CC0-1.0"]),
+        ("Use of this source code is governed by a BSD-style license that can be found", ["BSD"]),
+        ("distributed under the 3-clause BSD license", ["BSD-3-Clause"]),
+        ("Released under the ISC license", ["ISC"]),
+        ("under the terms of version 2 of the GNU General Public License. You may use it under the terms of version 2 of the GNU General Public License", ["GPL-2.0"]),
+        ("Distributed under the GPLv3.", ["GPL-3.0"]),
+        ("Distributed under the GPL", ["GPL"]),
+        ("GNU GENERAL PUBLIC LICENSE\n   Version 3, 29 June 2007\n", ["GPL-3.0"]),
+        ("Apache License\nVersion 2.0, January 2004", ["Apache-2.0"]),
+        ("The MIT License is short. Many like the GNU General Public License less.", []),
+        ("Der Hund geht mit dem license Hut", []),
+        ("license", []),
+        ("You need a driving licence to use a car under the bridge by MIT.", []),
+        ("Distributed under the Boost Software License, Version 1.0.", ["BSL-1.0"]),
+        ("licensed under the SIL Open Font License, Version 1.1", ["OFL-1.1"]),
+        ("released under the Eclipse Public License 2.0", ["EPL-2.0"]),
+    ]
+    docs = corpus(*((i, f"{prose(i, 30)}.\n\n{text}\n\n{prose(50 + i, 30)}") for i, (text, _) in enumerate(cases)))
+    got = {r.doc_id: r.licences for r in licences.find_licences(docs).collect()}
+    assert {text: got[i] for i, (text, _) in enumerate(cases)} == dict(cases)
+
+
+def test_reworded_licence_terms_are_found(corpus, prose):
+    terms = (
+        "Permission to use, copy, modify, and distribute this software for any purpose with or without fee is hereby granted, "
+        "provided that the above copyright notice and this permission notice appear in all copies."
+    )
+    [row] = licences.find_licences(corpus((1, f"{prose(1, 200)}\n{terms}\n{prose(2, 200)}"))).collect()
+    assert row.licences == ["ISC (terms)"]
+
+
 @pytest.mark.parametrize(
     "page",
     [

@@ -251,6 +251,16 @@ def test_languages_from_text_and_other_evidence(spark):
     assert all(got[i] == k for i, k in enumerate(["en", "de"] * 10)) and got[90] == "de" and 91 in got
 
 
+def test_rare_languages_are_told_apart_too(spark, prose):
+    """Made-up languages, each with words of its own; the last ones have the shortest texts."""
+    texts = {f"l{i:03}": prose(i, 260 - i) for i in range(203)}
+    docs = spark.createDataFrame([(i, t, k) for i, (k, t) in enumerate(texts.items())], "doc_id long, text string, lang string")
+    asked = ["l000", "l100", "l199", "l200", "l201", "l202"]
+    pages = spark.createDataFrame([(int(k[1:]), f"https://{k}.example.org/", f"<p>{texts[k]}</p>") for k in asked], "page_id long, url string, html string")
+    got = {r.page_id: r.lang for r in page_language.identify_languages(pages, docs).collect()}
+    assert got == {int(k[1:]): k for k in asked}
+
+
 def test_empty_tables(spark, corpus):
     none = corpus((1, "x")).where("false")
     ids = spark.createDataFrame([], "doc_id long")

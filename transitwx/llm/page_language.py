@@ -19,8 +19,8 @@ from transitwx.llm.hashing import byte_chunks
 from transitwx.llm.store import small, stored
 from transitwx.session import table_path
 
-#: Hash buckets of byte trigrams, and the languages kept, by number of documents: they bound the model.
-BUCKETS, MOST_LANGUAGES = 1 << 15, 200
+#: Hash buckets of byte trigrams, and the languages scored at a time: they bound the table that a task holds.
+BUCKETS, LANGUAGES_PER_BLOCK = 1 << 15, 200
 #: Trigrams overlap and repeat: this many count as one independent observation.
 DEPENDENT = 10.0
 #: Pages of pseudo-evidence that a host or domain takes from the level above.
@@ -56,16 +56,26 @@ def trigram_counts(docs: DataFrame) -> DataFrame:
 
 def _scored(pages: DataFrame, counts: DataFrame) -> tuple[list[str], DataFrame]:
     """The languages, and pages with the log likelihood of their text in each."""
-    totals = counts.groupBy("lang").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "lang").limit(MOST_LANGUAGES)
-    langs = sorted(r.lang for r in totals.collect())
-    table = np.ones((BUCKETS, len(langs)), np.float32)
-    for r in counts.where(F.col("lang").isin(langs)).toLocalIterator():
-        table[r.bucket, langs.index(r.lang)] += r.n
-    table = np.log(table / table.sum(axis=0))
+    langs = sorted(r.lang for r in counts.select("lang").distinct().collect())
+    others, parts = pages.columns[:-1], []
+    for at in range(0, max(1, len(langs)), LANGUAGES_PER_BLOCK):
+        if parts:
+            pages = stored(pages, "partly-scored")
+        block = {lang: i for i, lang in enumerate(langs[at : at + LANGUAGES_PER_BLOCK])}
+        table = np.ones((BUCKETS, len(block)), np.float32)
+        for r in counts.where(F.col("lang").isin(list(block))).toLocalIterator():
+            table[r.bucket, block[r.lang]] += r.n
+        parts.append(f"likelihoods_{at}")
+        pages = _with_likelihoods(pages, np.log(table / table.sum(axis=0)), parts[-1], at + LANGUAGES_PER_BLOCK < len(langs))
+    return langs, pages.select(*others, F.concat(*parts).alias("likelihoods"))
+
+
+def _with_likelihoods(pages: DataFrame, table: np.ndarray, name: str, keep_text: bool) -> DataFrame:
+    """``pages`` with the log likelihoods of their last column, the text, under each column of ``table``."""
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            out = np.zeros((batch.num_rows, len(langs)))
+            out = np.zeros((batch.num_rows, table.shape[1]))
             for rows, data, offsets in byte_chunks(batch.column(batch.num_columns - 1)):
                 for i, row in enumerate(rows):
                     text = data[offsets[i] : offsets[i + 1]]
@@ -73,11 +83,13 @@ def _scored(pages: DataFrame, counts: DataFrame) -> tuple[list[str], DataFrame]:
                         seen = np.bincount(_trigram_buckets(text), minlength=BUCKETS)
                         used = np.flatnonzero(seen)
                         out[row] = seen[used] @ table[used] / DEPENDENT
-            likelihoods = pa.array(list(out), pa.list_(pa.float64()))
-            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], likelihoods], [*batch.schema.names[:-1], "likelihoods"])
+            *columns, text = batch.columns
+            columns += [pa.array(list(out), pa.list_(pa.float64())), *([text] if keep_text else [])]
+            yield pa.RecordBatch.from_arrays(columns, names)
 
-    schema = ", ".join(f"{name} {kind}" for name, kind in pages.dtypes[:-1])
-    return langs, pages.mapInArrow(score, f"{schema}, likelihoods array<double>")
+    fields = [*pages.dtypes[:-1], (name, "array<double>"), *(pages.dtypes[-1:] if keep_text else [])]
+    names = [field for field, _ in fields]
+    return pages.mapInArrow(score, ", ".join(f"{field} {kind}" for field, kind in fields))
 
 
 def _shares(rows: DataFrame, keys: list[str], n_langs: int, name: str) -> DataFrame:

@@ -4,10 +4,12 @@ import hashlib
 import re
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from transitwx.llm import conversations, decontaminate, licences, mixing, near_duplicates, page_language, page_text, quality, repeated_text, secrets
+from transitwx.llm.hashing import word_chunks
 
 
 def test_quality_counts_match_plain_python(spark, corpus, prose):
@@ -148,6 +150,14 @@ def test_benchmark_passages_are_found(spark, corpus, prose):
     assert {r.doc_id for r in decontaminate.without_leaks(corpus(*rows), items).collect()} == {7, 8, 9, 10}
 
 
+def test_windows_reach_the_end_of_the_last_text(prose):
+    item = prose(1, 45)
+    index = decontaminate.ItemIndex([(7, item)])
+    for before in range(100, 110):
+        [words] = word_chunks(pa.array([f"{prose(2, before)} {item}"]))
+        assert before in index.candidates(words.hashes)[1]
+
+
 def test_licence_notices_are_found(corpus, prose):
     rows = [(i, f"{prose(i, 40 + i)}\n{t}\n{prose(9 + i, 5)}") for i, t in enumerate(licences.TEMPLATES.values())]
     got = {r.doc_id: r.licences for r in licences.find_licences(corpus(*rows, (20, None), (21, "license"), (22, prose(1, 99)))).collect()}

@@ -100,7 +100,8 @@ class ItemIndex:
         np.cumsum(bits, axis=0, out=sums[1:])
         items, places = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
         for width, (members, prints, tables) in self.groups.items():
-            start = np.arange(0, max(1, len(words) - width + 1), max(1, width // 8))
+            last = max(0, len(words) - width)
+            start = np.append(np.arange(0, last, max(1, width // 8)), last)
             end = np.minimum(start + width - 1, len(words) - 1)
             found = _packed((sums[end] - sums[start]).view(count) > ((end - start) // 2).astype(count)[:, None])
             parts = found.view(np.uint16).reshape(-1, BLOCKS)

@@ -4,6 +4,7 @@ import hashlib
 import re
 from collections import Counter
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
@@ -150,9 +151,23 @@ def test_benchmark_passages_are_found(spark, corpus, prose):
     assert {r.doc_id for r in decontaminate.without_leaks(corpus(*rows), items).collect()} == {7, 8, 9, 10}
 
 
+def test_similarity_to_an_item_does_not_depend_on_the_others_in_its_block(spark, corpus, prose, monkeypatch):
+    """Items share a beginning, and the documents miss a part of it."""
+    shared = prose(1, 40)
+    items = spark.createDataFrame([(i, f"{shared} {prose(20 + i, 40)}") for i in range(6)] + [(9, prose(9, 50))], "item_id long, text string")
+    docs = corpus(*((r.item_id, " ".join(r.text.split()[4:])) for r in items.collect()))
+
+    def found():
+        return {(r.doc_id, r.item_id): round(r.similarity, 9) for r in decontaminate.find_leaks(docs, items).collect()}
+
+    whole = found()
+    monkeypatch.setattr(decontaminate, "ITEMS_PER_BLOCK", 2)
+    assert whole.keys() == {(i, i) for i in [*range(6), 9]} and found() == whole
+
+
 def test_windows_reach_the_end_of_the_last_text(prose):
     item = prose(1, 45)
-    index = decontaminate.ItemIndex([(7, item)])
+    index = decontaminate.ItemIndex([(7, item)], decontaminate.Spread(1, np.zeros(0, np.uint64), np.zeros(0, np.int64)))
     for before in range(100, 110):
         [words] = word_chunks(pa.array([f"{prose(2, before)} {item}"]))
         assert before in index.candidates(words.hashes)[1]

@@ -12,9 +12,11 @@ from __future__ import annotations
 import math
 from collections import Counter
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -52,10 +54,46 @@ def _packed(more_ones: np.ndarray) -> np.ndarray:
     return np.ascontiguousarray(np.packbits(more_ones, axis=1)).view(np.uint64).ravel()
 
 
+class Spread(NamedTuple):
+    """How many items a benchmark has, and how many of them hold each shingle, sorted, that several hold."""
+
+    items: int
+    shingles: np.ndarray
+    holders: np.ndarray
+
+    def weights(self, shingles: np.ndarray) -> np.ndarray:
+        """Shingles weigh more the fewer items hold them; one that no item holds weighs as if one did."""
+        holders = np.ones(len(shingles))
+        if len(self.shingles):
+            at = np.minimum(np.searchsorted(self.shingles, shingles), len(self.shingles) - 1)
+            holders = np.where(self.shingles[at] == shingles, self.holders[at], 1)
+        return np.log(1 + self.items / holders)
+
+
+def shingle_spread(items: DataFrame) -> Spread:
+    """Counts over all ``items`` (item_id, lower-cased text) that are long enough to be searched for."""
+
+    def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for words in word_chunks(batch.column(0)):
+                texts = [words.hashes[a:b] for a, b in zip(words.first[:-1], words.first[1:]) if b - a >= SHINGLE]
+                for own in texts:
+                    # The null stands for the item itself.
+                    yield pa.RecordBatch.from_arrays([pa.array([None, *np.unique(_runs(own)).view(np.int64).tolist()], pa.int64())], ["shingle"])
+
+    counts = items.select("text").mapInArrow(distinct, "shingle long").groupBy("shingle").agg(F.count("*").alias("n"))
+    found = counts.where("shingle IS NULL OR n > 1").toArrow()
+    total = found.filter(pc.is_null(found["shingle"]))["n"].to_pylist()
+    several = found.filter(pc.is_valid(found["shingle"]))
+    shingles = several["shingle"].to_numpy().view(np.uint64)
+    order = np.argsort(shingles)
+    return Spread(sum(total), shingles[order], several["n"].to_numpy()[order])
+
+
 class ItemIndex:
-    """Fingerprints, block tables and weighted shingles of benchmark items."""
+    """Fingerprints, block tables and weighted shingles of benchmark items; ``spread`` is that of the whole benchmark."""
 
-    def __init__(self, items: list[tuple[int, str]]):
+    def __init__(self, items: list[tuple[int, str]], spread: Spread):
         self.ids, runs, pairs, lengths = [], [], [], []
         for words in word_chunks(pa.array([text for _, text in items], pa.string())):
             for i, row in enumerate(words.rows):
@@ -65,13 +103,11 @@ class ItemIndex:
                     runs.append(Counter(_runs(own).tolist()))
                     pairs.append(_pairs(own))
                     lengths.append(len(own))
-        spread = Counter(s for r in runs for s in r)
-        self.top = math.log(1 + len(runs))
-        self.weight = {s: math.log(1 + len(runs) / n) for s, n in spread.items()}
+        self.spread = spread
         self.runs, self.sizes = runs, np.array(lengths, np.int64) - SHINGLE + 1
         self.item_weights = np.array([self.weigh(r) for r in runs])
-        self.known = np.array(sorted(self.weight), np.uint64)
-        self.known_weights = np.array([self.weight[s] for s in self.known.tolist()])
+        self.known = np.array(sorted({s for r in runs for s in r}), np.uint64)
+        self.known_weights = spread.weights(self.known)
         self.groups: dict[int, tuple[np.ndarray, np.ndarray, list[np.ndarray]]] = {}
         by_width: dict[int, list[int]] = {}
         for i, n in enumerate(lengths):
@@ -140,10 +176,7 @@ class ItemIndex:
         return best
 
     def similarity(self, item: int, near: np.ndarray) -> float:
-        """Weighted Jaccard similarity of an item and the best window of its length among a text's shingles.
-
-        Shingles weigh more the fewer items hold them.
-        """
+        """Weighted Jaccard similarity of an item and the best window of its length among a text's shingles."""
         wanted, n = self.runs[item], self.sizes[item]
         hits = np.fromiter((s in wanted for s in near.tolist()), np.int64, len(near))
         sums = np.concatenate([[0], np.cumsum(hits)])
@@ -152,7 +185,8 @@ class ItemIndex:
         return self.weigh(wanted & window) / self.weigh(wanted | window)
 
     def weigh(self, runs: Counter) -> float:
-        return sum(k * self.weight.get(s, self.top) for s, k in runs.items())
+        shingles, counts = np.fromiter(runs.keys(), np.uint64, len(runs)), np.fromiter(runs.values(), float, len(runs))
+        return float((counts * self.spread.weights(shingles)).sum())
 
 
 def find_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
@@ -165,13 +199,14 @@ def find_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
     """
     items = items.select("item_id", F.lower("text").alias("text")).where("text IS NOT NULL")
     blocks = max(1, math.ceil(items.count() / ITEMS_PER_BLOCK))
+    spread = shingle_spread(items)
     docs = docs.select("doc_id", F.lower("text").alias("text"))
     found = None
     for block in range(blocks):
         held = [tuple(r) for r in items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).collect()]
 
         def scan(batches: Iterator[pa.RecordBatch], held: list = held) -> Iterator[pa.RecordBatch]:
-            index = ItemIndex(held)
+            index = ItemIndex(held, spread)
             for batch in batches:
                 out = []
                 for words in word_chunks(batch.column(1)) if index.ids else ():

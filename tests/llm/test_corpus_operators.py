@@ -129,6 +129,13 @@ def test_near_copies_share_a_group(corpus, prose):
     assert sorted(r.doc_id for r in left) == [2, 4, 6, 7, 10, 11]
 
 
+def test_exact_copies_without_words_share_a_group(corpus, prose):
+    rows = [(3, "*** --- ***"), (1, "*** --- ***"), (2, "--- *** ---"), (4, ""), (5, ""), (6, None), (7, prose(1, 30))]
+    got = {r.doc_id: (r.group_id, r.group_size) for r in near_duplicates.near_duplicates(corpus(*rows)).collect()}
+    assert got == {3: (1, 2), 1: (1, 2), 2: (2, 1), 4: (4, 1), 5: (5, 1), 6: (6, 1), 7: (7, 1)}
+    assert sorted(r.doc_id for r in near_duplicates.without_near_copies(corpus(*rows)).collect()) == [1, 2, 4, 5, 6, 7]
+
+
 def test_repeated_strings_are_cut(corpus, prose):
     a, b, c = prose(5, 150), prose(6, 150), prose(7, 90)
     rows = [(1, a), (2, b + c[:450] + a[:10]), (3, "é" * 500 + c[:450]), (4, a[100:600] + b[300:699]), (5, "x" * 399), (6, "x" * 399), (7, None), (8, b[1:401])]

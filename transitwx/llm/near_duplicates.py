@@ -171,14 +171,15 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     """Every document's group of near copies: doc_id, text_key, group_id and group_size.
 
     Texts compare by lower-cased words. The group_id is the least doc_id of the
-    group, or null if none is known. Texts without words, null ones included,
-    form no groups. One row per input row; repeated rows are copies.
+    group, or null if none is known. Texts without words, such as rows of
+    symbols, group with exact copies only; null and empty texts form no groups.
+    One row per input row; repeated rows are copies.
     """
     lowered = F.lower(F.coalesce("text", F.lit("")))
     docs = docs.select("doc_id", F.xxhash64(lowered).alias("text_key"), lowered.alias("text"))
     signed = stored(docs.mapInArrow(_band_keys, "doc_id long, text_key long, bands array<long>"), "signatures")
     labels = similar_texts(signed, docs)
-    rows = signed.select("doc_id", "text_key", F.col("bands").isNull().alias("empty"))
+    rows = signed.select("doc_id", "text_key", (F.col("text_key") == F.xxhash64(F.lit(""))).alias("empty"))
     rows = rows.join(labels, rows["text_key"] == labels["node"], "left")
     rows = stored(rows.select("doc_id", "text_key", "empty", F.coalesce("label", "text_key").alias("label")), "labelled")
     groups = rows.where("NOT empty").groupBy("label").agg(F.min("doc_id").alias("least"), F.count("*").alias("n"))
@@ -193,7 +194,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 def without_near_copies(docs: DataFrame) -> DataFrame:
     """``docs`` with one document of each group left: the least by doc_id, then by text.
 
-    Documents without words stay. All columns are kept.
+    Documents without text stay. All columns are kept.
     """
     groups = stored(near_duplicates(docs), "groups")
     # A group without any doc_id is known by its text alone.

@@ -7,7 +7,7 @@ two contexts occur in the training texts, in buckets of powers of two. They are
 learned by expectation-maximisation on held-out counts: each block of training
 texts is scored with its own counts deleted from the totals.
 
-Texts are kept in blocks of about a million words. A block asks for the totals
+Texts are kept in blocks of about half a million words. A block asks for the totals
 of its distinct n-grams only, by ranges of their hashes, so an n-gram reaches
 the shuffle at most once per block, however frequent it is.
 """
@@ -27,13 +27,12 @@ from transitwx.llm.hashing import mixed, prefix_hashes, range_hashes
 from transitwx.llm.store import stored
 from transitwx.session import table_path
 
-BLOCK_WORDS = 1 << 20
+BLOCK_WORDS = 1 << 19
 #: N-grams that one task adds up at once, about.
 RANGE_GRAMS = 1 << 21
 #: Marks around every text. No word has these hashes but by a chance of 2^-64.
 BEGIN, END = 3, 5
 _PAIR, _TRIPLE = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
-_ONE = np.uint64(1)
 ROUNDS = 200
 
 _BLOCK = "block long, doc_id array<long>, held_out array<boolean>, tokens array<long>, words binary, places binary"
@@ -42,12 +41,17 @@ _SCORE = "doc_id long, held_out boolean, n_tokens long, n_known long, base_score
 
 
 def packed(values: np.ndarray) -> bytes:
-    """Integers as bytes, all first bytes first, and so on: high bytes are mostly zero and compress away."""
-    return np.ascontiguousarray(values.astype(np.uint64).view(np.uint8).reshape(-1, 8).T).tobytes()
+    """Integers as compressed bytes, behind their number.
+
+    All first bytes come first, then all second ones, and so on: high bytes are mostly zero and compress away.
+    """
+    planes = np.ascontiguousarray(values.astype(np.uint64).view(np.uint8).reshape(-1, 8).T)
+    return len(values).to_bytes(8, "little") + pa.compress(planes, "zstd", asbytes=True)
 
 
 def unpacked(data: bytes) -> np.ndarray:
-    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(8, -1).T).view(np.uint64).ravel()
+    planes = pa.decompress(data[8:], 8 * int.from_bytes(data[:8], "little"), "zstd")
+    return np.ascontiguousarray(np.frombuffer(planes, np.uint8).reshape(8, -1).T).view(np.uint64).ravel()
 
 
 def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -62,13 +66,17 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         offsets = np.frombuffer(words.buffers()[1], np.int64)[: len(words) + 1] if len(words) else np.zeros(1, np.int64)
         data = np.frombuffer(words.buffers()[2], np.uint8)[: offsets[-1]] if len(words) else np.zeros(0, np.uint8)
         hashes = range_hashes(prefix_hashes(data), offsets[:-1], offsets[1:])
-        # Each text is laid out as two begin marks, its words, and an end mark.
+        # Each text is laid out as two begin marks, its words, and an end mark. Frequent words get low numbers.
+        codes = coded.indices.to_numpy(zero_copy_only=False)
+        order = np.argsort(-np.bincount(codes, minlength=len(words)), kind="stable")
+        rank = np.empty(len(words), np.int64)
+        rank[order] = np.arange(2, len(words) + 2)
         start = np.cumsum(sizes + 3) - sizes - 3
         places = np.full(int(sizes.sum()) + 3 * len(texts), -1, np.int64)
-        places[start] = places[start + 1] = len(words)
-        places[start + 2 + sizes] = len(words) + 1
-        places[places < 0] = coded.indices.to_numpy(zero_copy_only=False)
-        hashes = np.append(hashes, np.array([BEGIN, END], np.uint64))
+        places[start] = places[start + 1] = 0
+        places[start + 2 + sizes] = 1
+        places[places < 0] = rank[codes]
+        hashes = np.append(np.array([BEGIN, END], np.uint64), hashes[order])
         row = [[number], [ids], [held], [(sizes + 1).tolist()], [packed(hashes)], [packed(places)]]
         types = [pa.int64(), pa.list_(pa.int64()), pa.list_(pa.bool_()), pa.list_(pa.int64()), pa.binary(), pa.binary()]
         return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(row, types)], ["block", "doc_id", "held_out", "tokens", "words", "places"])
@@ -88,16 +96,24 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield block()
 
 
+class Counts(NamedTuple):
+    """Counts of words in the order of their numbers, and of distinct longer n-grams in the order of their hashes."""
+
+    words: np.ndarray
+    grams: np.ndarray
+
+
 class Grams(NamedTuple):
     """The distinct n-grams of a block by hash, and where each token finds its own.
 
-    ``own`` counts the n-grams in the block's training texts. The other fields
-    have an index into ``keys`` for each token: the word, the pair and the triple
+    ``own`` counts the n-grams in the block's training texts. The last five fields
+    have an index into its counts for each token: the word, the pair and the triple
     that it ends, and the word and the pair before it.
     """
 
+    words: np.ndarray
     keys: np.ndarray
-    own: np.ndarray
+    own: Counts
     word: np.ndarray
     pair: np.ndarray
     triple: np.ndarray
@@ -105,40 +121,48 @@ class Grams(NamedTuple):
     pair_before: np.ndarray
 
 
-def _grams(words: bytes, places: bytes, tokens: np.ndarray, held_out: np.ndarray) -> Grams:
-    word = unpacked(words)[unpacked(places).astype(np.int64)]
-    size = len(word)
-    pair, triple = np.zeros((2, size), np.uint64)
+def _grams(row: dict) -> Grams:
+    tokens, words, number = np.array(row["tokens"]), unpacked(row["words"]), unpacked(row["places"]).astype(np.int32)
+    word = words[number]
+    pair, triple = np.zeros((2, len(word)), np.uint64)
     pair[1:] = mixed(word[:-1] * _PAIR + word[1:])
     triple[1:] = mixed(pair[:-1] * _TRIPLE + word[1:])
     # The first begin mark of a text ends no n-gram, the second one a word and a pair.
     start = np.cumsum(tokens + 2) - tokens - 2
-    marks = np.zeros(size, np.int8)
+    marks = np.zeros(len(word), np.int8)
     marks[start], marks[start + 1] = 2, 1
     some, token = np.flatnonzero(marks < 2), np.flatnonzero(marks == 0)
-    # The last bit tells words from longer n-grams.
-    keys, index = np.unique(np.concatenate([word[some] | _ONE, pair[some] & ~_ONE, triple[token] & ~_ONE]), return_inverse=True)
-    trained = np.repeat(~held_out, tokens + 2)
-    own = np.bincount(index[np.concatenate([trained[some], trained[some], trained[token]])], minlength=len(keys))
-    words_at, pairs_at = np.zeros((2, size), np.int64)
-    words_at[some], pairs_at[some] = index[: len(some)], index[len(some) : 2 * len(some)]
-    return Grams(keys, own, words_at[token], pairs_at[token], index[2 * len(some) :], words_at[token - 1], pairs_at[token - 1])
+    keys, index = np.unique(np.concatenate([pair[some], triple[token]]), return_inverse=True)
+    trained = np.repeat(~np.array(row["held_out"]), tokens + 2)
+    own = Counts(
+        np.bincount(number[some[trained[some]]], minlength=len(words)),
+        np.bincount(index[np.concatenate([trained[some], trained[token]])], minlength=len(keys)),
+    )
+    pairs = np.zeros(len(word), np.int32)
+    pairs[some] = index[: len(some)]
+    return Grams(words, keys, own, number[token], pairs[token], index[len(some) :], number[token - 1], pairs[token - 1])
 
 
 def _requests(ranges: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Each block's distinct n-grams and their counts in its training texts, by range of hashes."""
-    edges = [(i << 64) // ranges for i in range(1, ranges)]
+    """Each block's distinct n-grams and their counts in its training texts, by range of hashes.
+
+    Words have ranges of their own, with numbers below zero.
+    """
+    edges = np.array([(i << 64) // ranges for i in range(1, ranges)], np.uint64)
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row in batch.to_pylist():
-                grams = _grams(row["words"], row["places"], np.array(row["tokens"]), np.array(row["held_out"]))
-                cuts = np.searchsorted(grams.keys, np.array(edges, np.uint64))
-                for number, (keys, own) in enumerate(zip(np.split(grams.keys, cuts), np.split(grams.own, cuts))):
-                    if len(keys):
-                        steps = np.diff(keys, prepend=np.uint64(0))
-                        columns = [[number], [row["block"]], [packed(steps)], [packed(own)]]
-                        yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["range", "block", "steps", "own"])
+            for at in range(len(batch)):
+                row = batch.slice(at, 1).to_pylist()[0]
+                grams = _grams(row)
+                order = np.argsort(grams.words)
+                lists = [(-ranges, grams.words[order], grams.own.words[order]), (0, grams.keys, grams.own.grams)]
+                for first, keys, own in lists:
+                    cuts = np.searchsorted(keys, edges)
+                    for number, (some, counts) in enumerate(zip(np.split(keys, cuts), np.split(own, cuts))):
+                        if len(some):
+                            columns = [[first + number], [row["block"]], [packed(np.diff(some, prepend=np.uint64(0)))], [packed(counts)]]
+                            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["range", "block", "steps", "own"])
 
     return ask
 
@@ -151,7 +175,7 @@ def _totals(table: pa.Table) -> pa.Table:
     total = np.bincount(index, own, len(distinct)).astype(np.uint64)
     answers = np.split(total[index], np.cumsum([len(k) for k in keys])[:-1])
     known = np.zeros(len(keys), np.int64)
-    known[0] = np.count_nonzero((distinct & _ONE == _ONE) & (total > 0))
+    known[0] = np.count_nonzero(total) if table["range"][0].as_py() < 0 else 0
     columns = [table["block"], table["range"], pa.array([packed(a) for a in answers], pa.binary()), pa.array(known)]
     return pa.table(columns, ["block", "range", "totals", "known_words"])
 
@@ -165,19 +189,22 @@ class Estimates(NamedTuple):
     word: np.ndarray
 
 
-def _estimates(grams: Grams, counts: np.ndarray, tokens: float) -> Estimates:
-    contexts = [counts[grams.pair_before], counts[grams.before]]
+def _estimates(grams: Grams, counts: Counts, tokens: float) -> Estimates:
+    contexts = [counts.grams[grams.pair_before], counts.words[grams.before]]
     bucket = [np.frexp(c)[1] for c in contexts]
-    share = [counts[g] / np.maximum(c, 1) for g, c in zip((grams.triple, grams.pair), contexts)]
-    return Estimates(bucket[0] * 64 + bucket[1], *share, counts[grams.word] / max(tokens, 1))
+    share = [counts.grams[g] / np.maximum(c, 1) for g, c in zip((grams.triple, grams.pair), contexts)]
+    return Estimates(bucket[0] * 64 + bucket[1], *share, counts.words[grams.word] / max(tokens, 1))
 
 
-def _read(block: pa.Table, answers: pa.Table) -> tuple[dict, Grams, np.ndarray]:
+def _read(block: pa.Table, answers: pa.Table) -> tuple[dict, Grams, Counts]:
     """A block, its n-grams and their totals."""
     row = block.to_pylist()[0]
+    grams = _grams(row)
     row["tokens"], row["held_out"] = np.array(row["tokens"]), np.array(row["held_out"])
     totals = np.concatenate([unpacked(t.as_py()) for t in answers.sort_by("range")["totals"]]).astype(np.float64)
-    return row, _grams(row["words"], row["places"], row["tokens"], row["held_out"]), totals
+    words = np.empty(len(grams.words))
+    words[np.argsort(grams.words)] = totals[: len(words)]
+    return row, grams, Counts(words, totals[len(words) :])
 
 
 def _held_out_cells(trained_tokens: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
@@ -186,7 +213,8 @@ def _held_out_cells(trained_tokens: int) -> Callable[[pa.Table, pa.Table], pa.Ta
     def count(block: pa.Table, answers: pa.Table) -> pa.Table:
         row, grams, totals = _read(block, answers)
         trained = np.repeat(~row["held_out"], row["tokens"])
-        found = _estimates(grams, totals - grams.own, trained_tokens - np.count_nonzero(trained))
+        others = Counts(totals.words - grams.own.words, totals.grams - grams.own.grams)
+        found = _estimates(grams, others, trained_tokens - np.count_nonzero(trained))
         found = Estimates(*(e[trained] for e in found))
         cell = found.bucket.astype(np.int64)
         for share in found[1:]:
@@ -237,7 +265,7 @@ def _scores(weights: dict[int, list[float]], trained_tokens: int, known_words: i
         text = np.repeat(np.arange(len(row["tokens"])), row["tokens"])
         mix = table[:, found.bucket]
         probability = mix[0] * found.triple + mix[1] * found.pair + mix[2] * found.word + mix[3] / (known_words + 1)
-        count = totals[grams.word]
+        count = totals.words[grams.word]
         base = np.log10((count + 1) / (trained_tokens + known_words + 1))
         sums = [np.bincount(text, w, len(row["tokens"])) for w in (count > 0, base, np.log10(probability))]
         columns = [pa.array(row["doc_id"], pa.int64()), pa.array(row["held_out"]), pa.array(row["tokens"]), pa.array(sums[0].astype(np.int64)), *map(pa.array, sums[1:])]

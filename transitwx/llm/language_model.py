@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from transitwx.llm.hashing import mixed, prefix_hashes, range_hashes
+from transitwx.llm.packing import packed, unpacked
 from transitwx.llm.store import stored
 from transitwx.session import table_path
 
@@ -34,26 +35,14 @@ RANGE_GRAMS = 1 << 21
 BEGIN, END = 3, 5
 _PAIR, _TRIPLE = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
 ROUNDS = 200
+#: Bits that longer n-grams spare of their 64-bit hashes. Among 10^13 n-grams, an unseen one is taken for another once in 7000 times.
+_SPARED = np.uint64(8)
 
 _BLOCK = "block long, doc_id array<long>, held_out array<boolean>, tokens array<long>, words binary, places binary"
 _CELL = "bucket int, cell long, n long, triple double, pair double, word double"
 _SCORE = "doc_id long, held_out boolean, n_tokens long, n_known long, base_score double, score double"
 
 
-def packed(values: np.ndarray) -> bytes:
-    """Integers as compressed bytes, behind their number.
-
-    All first bytes come first, then all second ones, and so on: high bytes are mostly zero and compress away.
-    """
-    planes = np.ascontiguousarray(values.astype(np.uint64).view(np.uint8).reshape(-1, 8).T)
-    return len(values).to_bytes(8, "little") + pa.compress(planes, "zstd", asbytes=True)
-
-
-def unpacked(data: bytes) -> np.ndarray:
-    planes = pa.decompress(data[8:], 8 * int.from_bytes(data[:8], "little"), "zstd")
-    return np.ascontiguousarray(np.frombuffer(planes, np.uint8).reshape(8, -1).T).view(np.uint64).ravel()
-
-
 def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Packs texts (doc_id, text, held_out) into blocks of word hashes."""
     number = TaskContext.get().partitionId() << 32
@@ -132,7 +121,7 @@ def _grams(row: dict) -> Grams:
     marks = np.zeros(len(word), np.int8)
     marks[start], marks[start + 1] = 2, 1
     some, token = np.flatnonzero(marks < 2), np.flatnonzero(marks == 0)
-    keys, index = np.unique(np.concatenate([pair[some], triple[token]]), return_inverse=True)
+    keys, index = np.unique(np.concatenate([pair[some], triple[token]]) >> _SPARED, return_inverse=True)
     trained = np.repeat(~np.array(row["held_out"]), tokens + 2)
     own = Counts(
         np.bincount(number[some[trained[some]]], minlength=len(words)),
@@ -156,9 +145,9 @@ def _requests(ranges: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.R
                 row = batch.slice(at, 1).to_pylist()[0]
                 grams = _grams(row)
                 order = np.argsort(grams.words)
-                lists = [(-ranges, grams.words[order], grams.own.words[order]), (0, grams.keys, grams.own.grams)]
-                for first, keys, own in lists:
-                    cuts = np.searchsorted(keys, edges)
+                lists = [(-ranges, edges, grams.words[order], grams.own.words[order]), (0, edges >> _SPARED, grams.keys, grams.own.grams)]
+                for first, borders, keys, own in lists:
+                    cuts = np.searchsorted(keys, borders)
                     for number, (some, counts) in enumerate(zip(np.split(keys, cuts), np.split(own, cuts))):
                         if len(some):
                             columns = [[first + number], [row["block"]], [packed(np.diff(some, prepend=np.uint64(0)))], [packed(counts)]]
@@ -218,8 +207,8 @@ def _held_out_cells(trained_tokens: int) -> Callable[[pa.Table, pa.Table], pa.Ta
         found = Estimates(*(e[trained] for e in found))
         cell = found.bucket.astype(np.int64)
         for share in found[1:]:
-            # Estimates within a factor of two share a cell, which keeps their mean.
-            cell = cell * 128 + np.where(share > 0, np.frexp(share)[1] + 100, 0)
+            # Estimates within a factor of four share a cell, which keeps their mean.
+            cell = cell * 64 + np.where(share > 0, (np.frexp(share)[1] >> 1) + 60, 0)
         cells, first, index = np.unique(cell, return_index=True, return_inverse=True)
         sums = [np.bincount(index, shares, len(cells)).astype(np.float64) for shares in found[1:]]
         columns = [found.bucket[first].astype(np.int32), cells, np.bincount(index, minlength=len(cells)), *sums]

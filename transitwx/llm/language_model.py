@@ -55,9 +55,10 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         offsets = np.frombuffer(words.buffers()[1], np.int64)[: len(words) + 1] if len(words) else np.zeros(1, np.int64)
         data = np.frombuffer(words.buffers()[2], np.uint8)[: offsets[-1]] if len(words) else np.zeros(0, np.uint8)
         hashes = range_hashes(prefix_hashes(data), offsets[:-1], offsets[1:])
-        # Each text is laid out as two begin marks, its words, and an end mark. Frequent words get low numbers.
+        # Each text is laid out as two begin marks, its words, and an end mark. Frequent words get low
+        # numbers, equally frequent ones by hash, since small numbers and differences compress well.
         codes = coded.indices.to_numpy(zero_copy_only=False)
-        order = np.argsort(-np.bincount(codes, minlength=len(words)), kind="stable")
+        order = np.lexsort((hashes, -np.bincount(codes, minlength=len(words))))
         rank = np.empty(len(words), np.int64)
         rank[order] = np.arange(2, len(words) + 2)
         start = np.cumsum(sizes + 3) - sizes - 3
@@ -66,7 +67,7 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         places[start + 2 + sizes] = 1
         places[places < 0] = rank[codes]
         hashes = np.append(np.array([BEGIN, END], np.uint64), hashes[order])
-        row = [[number], [ids], [held], [(sizes + 1).tolist()], [packed(hashes)], [packed(places)]]
+        row = [[number], [ids], [held], [(sizes + 1).tolist()], [packed(np.diff(hashes, prepend=np.uint64(0)))], [packed(places)]]
         types = [pa.int64(), pa.list_(pa.int64()), pa.list_(pa.bool_()), pa.list_(pa.int64()), pa.binary(), pa.binary()]
         return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(row, types)], ["block", "doc_id", "held_out", "tokens", "words", "places"])
 
@@ -111,7 +112,8 @@ class Grams(NamedTuple):
 
 
 def _grams(row: dict) -> Grams:
-    tokens, words, number = np.array(row["tokens"]), unpacked(row["words"]), unpacked(row["places"]).astype(np.int32)
+    tokens, number = np.array(row["tokens"]), unpacked(row["places"]).astype(np.int32)
+    words = np.cumsum(unpacked(row["words"]), dtype=np.uint64)
     word = words[number]
     pair, triple = np.zeros((2, len(word)), np.uint64)
     pair[1:] = mixed(word[:-1] * _PAIR + word[1:])

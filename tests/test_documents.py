@@ -4,6 +4,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from transitwx.functions.records import object_id, snapshot_from_json
 from transitwx.plans.ingest import parsed_forecasts, parsed_status
 from transitwx.schemas import LANDED_DOCUMENT
 
@@ -63,6 +64,23 @@ def test_forecast_document_fields(spark):
     assert rows["p4"].reason is None and rows["p4"].minute_status is None and rows["p4"].latitude is None
 
 
+def test_only_comments_may_follow_the_root(spark):
+    short = "<service><timestamp>1/1/2018 12:00:00 AM</timestamp></service>"
+    good = [short, f"{short} \n<!-- </service> -->\n", f"<?xml version='1.0'?><!DOCTYPE service>{short}<?end?>", f"<!-- <a> -->{short}", STATUS + "\n"]
+    bad = [short + short, f"{short}<other/>", f"{short} junk >", f"{short}<!-- open", f"{short}</service>", f"junk {short}", ""]
+    rows = {r.path: r.reason for r in parsed_status(docs(spark, good + bad)).collect()}
+    assert [rows[f"p{i}"] for i in range(len(good + bad))] == [None] * len(good) + ["malformed"] * len(bad)
+
+
+def test_only_standard_json_is_accepted(spark):
+    bodies = ["{'currently': {'time': 1}}", '{"currently": {"time": 1, "ozone": NaN}}', '{"currently": {"time": 1}} {}', '{"currently": {"time": 1, "x": "it\'s"}}']
+    rows = {r.path: r for r in parsed_forecasts(docs(spark, bodies)).collect()}
+    assert [rows[f"p{i}"].reason for i in range(4)] == ["malformed"] * 3 + [None] and rows["p3"].extra == {"x": "it's"}
+    messages = spark.createDataFrame([("{'oid': 'a'}",), ('{"oid": "b", "timestamp_unix": NaN}',), ('{"oid": "c"}',)], "value string")
+    got = messages.select(snapshot_from_json("value")["oid"], object_id("value")).collect()
+    assert [tuple(r) for r in got] == [(None, None), (None, None), ("c", "c")]
+
+
 def test_a_document_that_lands_again_adds_nothing(spark):
     import tempfile
 

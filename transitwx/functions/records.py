@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from transitwx.functions.util import as_col
 from transitwx.schemas import SNAPSHOT_MESSAGE
 
-# from_json options: keep going on bad input, never infer, no partial types.
-_JSON_OPTIONS = {"mode": "PERMISSIVE"}
+#: ``from_json`` options: null for bad input, and only what the JSON standard allows.
+JSON_OPTIONS = {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def _json_text(value: Column) -> Column:
@@ -27,7 +27,7 @@ def snapshot_from_json(value) -> Column:
     parsed = F.from_json(
         F.when(is_json_object(text), text),
         "timestamp variant, timestamp_unix bigint, oid variant, lines array<struct<line: variant, status: variant, raw_text: variant>>",
-        _JSON_OPTIONS,
+        JSON_OPTIONS,
     )
     entry_fields = ["line", "status", "raw_text"]
     lines = F.transform(
@@ -40,7 +40,7 @@ def snapshot_from_json(value) -> Column:
 def object_id(value) -> Column:
     """The record id of a message: ``_id.$oid`` when it is a string, else ``oid`` when that is one."""
     text = as_col(value).cast("string")
-    parsed = F.from_json(F.when(is_json_object(text), text), "oid variant, _id struct<`$oid`: variant>", _JSON_OPTIONS)
+    parsed = F.from_json(F.when(is_json_object(text), text), "oid variant, _id struct<`$oid`: variant>", JSON_OPTIONS)
     return F.coalesce(_json_text(parsed["_id"]["$oid"]), _json_text(parsed["oid"]))
 
 
@@ -51,7 +51,7 @@ def is_json_object(text) -> Column:
     an array before a last element: that must then be the second one.
     """
     t = as_col(text)
-    parts = F.from_json(F.concat(F.lit("["), t, F.lit(",0]")), "array<string>", _JSON_OPTIONS)
+    parts = F.from_json(F.concat(F.lit("["), t, F.lit(",0]")), "array<string>", JSON_OPTIONS)
     return F.coalesce(t.rlike(r"^\s*\{") & (F.size(parts) == 2) & (F.get(parts, F.lit(1)) == "0"), F.lit(False))
 
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from transitwx.functions.records import is_json_object
+from transitwx.functions.records import JSON_OPTIONS, is_json_object
 from transitwx.functions.times import with_local_epoch
 
 STATUS_XML_SCHEMA = (
@@ -68,6 +68,26 @@ def distinct_parsed(parsed: DataFrame, id_col: str) -> DataFrame:
     )
 
 
+_XML_OPTIONS = {"ignoreSurroundingSpaces": "false", "mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record"}
+_XML_PROLOG = r"^\s*(<\?xml[^>]*\?>)?\s*(<!DOCTYPE[^>\[]*(\[[^\]]*\])?[^>]*>)?"
+
+
+def single_root(body: Column) -> Column:
+    """True when only comments, instructions and white space follow the root element of an XML text.
+
+    The parser never looks behind the root. Most documents end with the first
+    end tag of their root's name, which settles it. Others are parsed once
+    more inside an outer element, which must then have one child and no text.
+    """
+    name = F.regexp_extract(body, r"^\s*(?:<[?!][^>]*>\s*)*<([^\s/>]+)", 1)
+    end_tag = F.concat(F.lit("</"), name, F.lit(">"))
+    ends = F.position(end_tag, body) + F.length(end_tag) - 1 == F.length(F.regexp_replace(body, r"\s+$", ""))
+    inside = F.concat(F.lit("<documents>"), F.regexp_replace(body, _XML_PROLOG, ""), F.lit("</documents>"))
+    outer = F.from_xml(inside, "xs_any array<string>, _VALUE string, _corrupt_record string", _XML_OPTIONS)
+    alone = (F.size(outer["xs_any"]) == 1) & F.coalesce(outer["_VALUE"].rlike(r"^\s*$"), F.lit(True))
+    return F.when(ends, True).otherwise(F.coalesce(alone & outer["_corrupt_record"].isNull(), F.lit(False)))
+
+
 def parse_status_xml(docs: DataFrame) -> DataFrame:
     """Status XML documents to snapshots, or to a reject reason.
 
@@ -78,15 +98,10 @@ def parse_status_xml(docs: DataFrame) -> DataFrame:
     New York). Texts keep their whitespace; an empty or missing child is
     null; no subway line gives an empty list.
     """
-    parsed = F.from_xml(
-        F.col("body"),
-        STATUS_XML_SCHEMA,
-        {"ignoreSurroundingSpaces": "false", "mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record"},
-    )
+    parsed = F.from_xml(F.col("body"), STATUS_XML_SCHEMA, _XML_OPTIONS)
     d = docs.select(
         "path", document_digest(F.col("path"), F.col("body")).alias("_digest"), "landed_at", parsed.alias("_x"),
-        # The parser does not look behind the root element.
-        (~F.col("body").rlike(r">\s*$")).alias("_trailing"),
+        (~single_root(F.col("body"))).alias("_trailing"),
     )
     d = d.withColumn("timestamp", _blank_to_null(F.col("_x.timestamp")))
     d = with_local_epoch(d, "timestamp", "timestamp_unix")
@@ -122,8 +137,8 @@ def parse_forecast_json(docs: DataFrame) -> DataFrame:
     ``extra`` maps every other key of ``currently`` to its value as text.
     """
     body = F.col("body")
-    doc = F.from_json(body, FORECAST_SCHEMA, {"mode": "PERMISSIVE"})
-    loose = F.from_json(body, "currently map<string,string>", {"mode": "PERMISSIVE"})
+    doc = F.from_json(body, FORECAST_SCHEMA, JSON_OPTIONS)
+    loose = F.from_json(body, "currently map<string,string>", JSON_OPTIONS)
     declared = CURRENT_FIELDS + PLACE_FIELDS
     d = docs.select(
         "path",

@@ -84,6 +84,7 @@ ON_ENRICHED = {
     "line_disruption_episodes": line_history.line_disruption_episodes,
     "daily_line_availability": line_history.daily_line_availability,
     "disrupted_time_by_cause": line_history.disrupted_time_by_cause,
+    "rain_effect_adjusted": weather_effects.rain_effect_adjusted,
     "rain_onset_delay_response": weather_effects.rain_onset_delay_response,
 }
 

@@ -43,7 +43,7 @@ def finished_writes(spark: SparkSession, pattern: str) -> dict[str, str]:
     return {os.path.basename(os.path.dirname(a)): a for a in attempts}
 
 
-def write_once(df: DataFrame, path: str) -> bool:
+def write_once(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> bool:
     """Writes ``df`` as the write ``path`` unless that has finished already; returns whether it wrote.
 
     Nothing is ever deleted or added to: a retry after an attempt that stored
@@ -51,7 +51,7 @@ def write_once(df: DataFrame, path: str) -> bool:
     """
     if finished_writes(df.sparkSession, path):
         return False
-    df.write.parquet(os.path.join(path, f"attempt={version_name()}"))
+    df.write.partitionBy(*partition_by).parquet(os.path.join(path, f"attempt={version_name()}"))
     return True
 
 
@@ -235,10 +235,10 @@ def apply_updates(table: DataFrame, updates: DataFrame, keys: list[str], upsert:
     return joined.select(*out)
 
 
-def new_version(df: DataFrame, base: str, version: str) -> str:
+def new_version(df: DataFrame, base: str, version: str, partition_by: tuple[str, ...] = ()) -> str:
     """Writes ``df`` as table version ``version`` under ``base`` (once) and returns its data folder."""
     path = os.path.join(base, f"version={version}")
-    write_once(df, path)
+    write_once(df, path, partition_by)
     return finished_writes(df.sparkSession, path)[f"version={version}"]
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from transitwx.functions import flags
+from transitwx.functions.times import epoch_to_local
 from transitwx.operators.joins import asof_backward, asof_forward
 from transitwx.operators.series import with_neighbors
 from transitwx.operators.weather import dedup_cached_readings
@@ -61,3 +62,32 @@ def onset_response(rows: DataFrame, onsets: DataFrame, window: int = ONSET_WINDO
 def rain_onset_delay_response(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per line: delay rate in the hour before rain begins against the hour after."""
     return onset_response(enriched_statuses(spark, data_dir), rain_onsets(weather_obs(spark, data_dir)))
+
+
+def adjusted_rain_effect(rows: DataFrame) -> DataFrame:
+    """Per line, wet and dry delay rates as if rain fell equally often in every month, hour and kind of day.
+
+    Rows that matched weather are compared within strata of a line's rows of one
+    New York month, hour of day, and weekend or not. A stratum of ``w`` wet and
+    ``d`` dry rows weighs w d / (w + d), so one without either says nothing.
+    """
+    local = epoch_to_local("timestamp_unix_mta")
+    strata = rows.where(F.col("timestamp_unix_weather").isNotNull()).groupBy(
+        "line", F.date_format(local, "yyyy-MM").alias("month"), F.hour(local).alias("hour"), (F.weekday(local) >= 5).alias("weekend")
+    )
+    counts = strata.agg(
+        F.count_if(F.col("raining") == 1).alias("w"), F.count_if(F.col("raining") == 0).alias("d"),
+        F.sum(F.col("delay") * F.col("raining")).alias("wet_delays"), F.sum(F.col("delay") * (1 - F.col("raining"))).alias("dry_delays"),
+    )
+    weight = F.col("w") * F.col("d") / (F.col("w") + F.col("d"))
+    lines = counts.where("w > 0 AND d > 0").groupBy("line").agg(
+        F.count("*").alias("strata"), F.sum("w").alias("wet_rows"), F.sum("d").alias("dry_rows"),
+        (F.sum(weight * F.col("wet_delays") / F.col("w")) / F.sum(weight)).alias("adjusted_wet_rate"),
+        (F.sum(weight * F.col("dry_delays") / F.col("d")) / F.sum(weight)).alias("adjusted_dry_rate"),
+    )
+    return lines.withColumn("adjusted_ratio", F.try_divide("adjusted_wet_rate", "adjusted_dry_rate"))
+
+
+def rain_effect_adjusted(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Does rain itself go with more delays? Rates per line, compared within month, hour and kind of day."""
+    return adjusted_rain_effect(enriched_statuses(spark, data_dir))

@@ -52,6 +52,10 @@ def _blank_to_null(c: Column) -> Column:
     return F.when(c != F.lit(""), c)
 
 
+def _body(keep: bool) -> list[str]:
+    return ["body"] if keep else []
+
+
 def distinct_parsed(parsed: DataFrame, id_col: str) -> DataFrame:
     """One row per distinct (path, body) of parsed documents, with its record id.
 
@@ -88,7 +92,7 @@ def single_root(body: Column) -> Column:
     return F.when(ends, True).otherwise(F.coalesce(alone & outer["_corrupt_record"].isNull(), F.lit(False)))
 
 
-def parse_status_xml(docs: DataFrame) -> DataFrame:
+def parse_status_xml(docs: DataFrame, keep_body: bool = False) -> DataFrame:
     """Status XML documents to snapshots, or to a reject reason.
 
     Columns: path, _digest, landed_at, timestamp, timestamp_unix, lines,
@@ -96,11 +100,11 @@ def parse_status_xml(docs: DataFrame) -> DataFrame:
     is null for an accepted document, else ``malformed`` (not well-formed
     XML), ``no_timestamp`` or ``bad_time`` (invalid, skipped or repeated in
     New York). Texts keep their whitespace; an empty or missing child is
-    null; no subway line gives an empty list.
+    null; no subway line gives an empty list. ``keep_body`` keeps the text, too.
     """
     parsed = F.from_xml(F.col("body"), STATUS_XML_SCHEMA, _XML_OPTIONS)
     d = docs.select(
-        "path", document_digest(F.col("path"), F.col("body")).alias("_digest"), "landed_at", parsed.alias("_x"),
+        "path", document_digest(F.col("path"), F.col("body")).alias("_digest"), "landed_at", *_body(keep_body), parsed.alias("_x"),
         (~single_root(F.col("body"))).alias("_trailing"),
     )
     d = d.withColumn("timestamp", _blank_to_null(F.col("_x.timestamp")))
@@ -121,6 +125,7 @@ def parse_status_xml(docs: DataFrame) -> DataFrame:
         "path",
         "_digest",
         "landed_at",
+        *_body(keep_body),
         "timestamp",
         "timestamp_unix",
         lines.alias("lines"),
@@ -128,13 +133,14 @@ def parse_status_xml(docs: DataFrame) -> DataFrame:
     )
 
 
-def parse_forecast_json(docs: DataFrame) -> DataFrame:
+def parse_forecast_json(docs: DataFrame, keep_body: bool = False) -> DataFrame:
     """Forecast JSON documents to flat observations, or to a reject reason.
 
     Columns: path, _digest, landed_at, the observation columns, extra,
     reason. ``reason`` is
     ``malformed`` (not a JSON object), ``no_currently`` or ``no_time``.
     ``extra`` maps every other key of ``currently`` to its value as text.
+    ``keep_body`` keeps the text, too.
     """
     body = F.col("body")
     doc = F.from_json(body, FORECAST_SCHEMA, JSON_OPTIONS)
@@ -144,6 +150,7 @@ def parse_forecast_json(docs: DataFrame) -> DataFrame:
         "path",
         document_digest(F.col("path"), body).alias("_digest"),
         "landed_at",
+        *_body(keep_body),
         is_json_object(body).alias("_obj"),
         doc.alias("_d"),
         loose["currently"].alias("_m"),
@@ -158,6 +165,7 @@ def parse_forecast_json(docs: DataFrame) -> DataFrame:
         "path",
         "_digest",
         "landed_at",
+        *_body(keep_body),
         *[F.col(f"_d.currently.{c}").alias(c) for c in CURRENT_FIELDS],
         F.col("_d.minutely.summary").alias("minute_status"),
         F.col("_d.latitude").alias("latitude"),
@@ -166,3 +174,13 @@ def parse_forecast_json(docs: DataFrame) -> DataFrame:
         extra.alias("extra"),
         reason.alias("reason"),
     )
+
+
+def minute_forecasts(docs: DataFrame) -> DataFrame:
+    """The minute-by-minute rain forecasts of accepted forecast documents, exact copies counted once.
+
+    Columns: ``issued`` (the document's current time), ``time`` and ``probability``.
+    """
+    minutes = F.from_json("body", "minutely struct<data: array<struct<time: bigint, precipProbability: double>>>", JSON_OPTIONS)
+    accepted = distinct_parsed(parse_forecast_json(docs, keep_body=True), "_id").where("reason IS NULL")
+    return accepted.select(F.col("time").alias("issued"), F.inline(minutes["minutely"]["data"]).alias("time", "probability"))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from transitwx.session import work_dir
 from transitwx.sources.tables import weather_obs
-from transitwx.streaming import jobs
+from transitwx.streaming import jobs, status_board
 from transitwx.streaming.sources import stream_table
 from transitwx.schemas import STATUS_SNAPSHOT
 
@@ -75,3 +75,10 @@ def stream_rain_delay_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     out, ckpt = jobs.paths(work_dir(spark, "stream-rain"), "rain")
     jobs.finish(jobs.run_rain_delay_counts(_messages(spark, data_dir), weather_obs(spark, data_dir), out, ckpt))
     return jobs.read_complete(spark, out).select("raining", F.col("rows").cast("long"), F.col("delays").cast("long"))
+
+
+def stream_line_status_board(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every line's latest status in the raw topic, its notice, and since when the status has held."""
+    root, ckpt = jobs.paths(work_dir(spark, "stream-board"), "board")
+    jobs.finish(status_board.run_status_board(_messages(spark, data_dir), root, ckpt))
+    return status_board.read_board(spark, root)

@@ -92,3 +92,45 @@ def test_enrichment_stream_restarts_and_rereads_weather(spark):
     assert got[("3", 2450)].timestamp_unix_weather == 2420
     loaded = {(r.line, r.timestamp_unix_mta): tuple(r) for r in read_or_empty(spark, table, ENRICHED).collect()}
     assert loaded == {k: tuple(v) for k, v in got.items()}
+
+
+def test_joins_and_counts_use_weather_that_lands_later(spark):
+    from transitwx.schemas import WEATHER_OBS_FLAT
+
+    root = tempfile.mkdtemp(prefix="stream-")
+    landing, joined, counts, wdir = (os.path.join(root, p) for p in ("landing", "joined", "counts", "weather"))
+
+    def store(*readings):
+        rows = [(name, time, summary, *[None] * 10) for name, time, summary in readings]
+        spark.createDataFrame([r[:len(WEATHER_OBS_FLAT)] for r in rows], WEATHER_OBS_FLAT).write.mode("append").parquet(wdir)
+
+    def weather():
+        return spark.read.schema(WEATHER_OBS_FLAT).parquet(wdir)
+
+    def run():
+        jobs.finish(jobs.run_static_join(stream_folder(spark, landing), weather, joined, joined + "-checkpoint"))
+        jobs.finish(jobs.run_rain_delay_counts(stream_folder(spark, landing), weather, counts, counts + "-checkpoint"))
+
+    lines = [{"line": "1", "status": "DELAYS"}, {"line": "1", "status": "GOOD SERVICE"}]
+    store(("w1", 1200, "Rain"), ("w2", 1210, "Clear"))
+    land(spark, landing, [(1215, "a", lines), (2410, "b", lines[:1]), (None, "c", lines)], 0)
+    run()
+    store(("w3", 2405, "Rain"), ("w4", 3600, "Light rain"))
+    land(spark, landing, [(2415, "d", lines[:1]), (3601, "e", lines[1:]), (1215, "again", lines)], 3)
+    run()
+    got = sorted((r.timestamp_unix_mta or 0, r._id or "") for r in jobs.read_joined(spark, joined).collect())
+    assert got == [(0, ""), (0, ""), *[(1215, "w1")] * 2, *[(1215, "w2")] * 2, (2410, ""), (2415, "w3"), (3601, "w4")]
+    totals = {r.raining: (r.rows, r.delays) for r in jobs.read_complete(spark, counts).collect()}
+    assert totals == {0: (1, 1), 1: (6, 3)}
+
+
+def test_a_frozen_feed_reaches_the_last_step_in_few_rows(spark):
+    root = tempfile.mkdtemp(prefix="stream-")
+    landing, out, ckpt = (os.path.join(root, p) for p in ("landing", "out", "ckpt"))
+    land(spark, landing, [(1210, f"o{i}", []) for i in range(3000)], 0)
+    query = jobs.run_dedup(stream_folder(spark, landing), out, ckpt)
+    jobs.finish(query)
+    assert [r.timestamp_unix for r in spark.read.schema(STATUS_SNAPSHOT).parquet(out).collect()] == [1210]
+    # The state operators report from the last one back.
+    last, dealt = max((p for p in query.recentProgress), key=lambda p: p.numInputRows).stateOperators
+    assert last.numRowsTotal == 1 and dealt.numRowsTotal == jobs.REPEAT_SHARES

@@ -50,6 +50,17 @@ def test_unique_load_first_write_wins(spark):
     assert stored == {("123", 10): "B", ("L", None): "E", ("G", 1): "N"}
 
 
+def test_unique_load_reads_only_the_days_of_the_batch(spark):
+    table = os.path.join(_scratch(), "processed")
+    day = 86400
+    assert load_unique(spark, enriched(spark, [("A", i * day, None, "G") for i in range(1, 5)]), table, ENRICHED).inserted == 4
+    # A broken file in the folder of the third day shows whether it is read.
+    with open(os.path.join(table, "day=1970-01-03", "part-broken.parquet"), "w") as file:
+        file.write("no table")
+    late = enriched(spark, [("A", day, None, "Z"), ("B", day, None, "N"), ("A", 9 * day, None, "N")])
+    assert load_unique(spark, late, table, ENRICHED).inserted == 2
+
+
 def test_retried_append_adds_no_copies(spark):
     store = os.path.join(_scratch(), "store")
     rows = [(f"o{i}", "t", i, None) for i in range(5)]

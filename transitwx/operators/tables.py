@@ -106,12 +106,17 @@ def read_batch(spark: SparkSession, store: str, write_id: str, schema: StructTyp
     return spark.read.schema(schema).parquet(*folders) if folders else spark.createDataFrame([], schema)
 
 
-def append_new(spark: SparkSession, df: DataFrame, store: str, keys: list[str], schema: StructType, partition_by: list[str] | None = None) -> int:
+def append_new(
+    spark: SparkSession, df: DataFrame, store: str, keys: list[str], schema: StructType,
+    partition_by: list[str] | None = None, within: Column | None = None,
+) -> int:
     """Appends the rows of ``df`` whose key is not in the store yet; returns rows appended.
 
     The null-safe anti join makes a rerun over the same input add nothing.
+    ``within`` names the stored rows that can have such a key, so that others are not read.
     """
     existing = read_or_empty(spark, store, schema)
+    existing = existing if within is None else existing.where(within)
     fresh = anti_join(df, existing, keys)
     obs = Observation("append_new")
     fresh = fresh.observe(obs, F.count(F.lit(1)).alias("rows"))
@@ -170,13 +175,16 @@ def load_unique(spark: SparkSession, batch: DataFrame, table: str, schema: Struc
 
     Within the batch one row per key survives (``processed_order``). Loading
     the same batch twice, or a batch of stored keys with other values,
-    changes nothing. The table is partitioned by New York day.
+    changes nothing. The table is partitioned by New York day; only the days
+    that the batch touches are read, however late their rows come.
     """
     total = Observation("batch")
     counted = batch.observe(total, F.count(F.lit(1)).alias("rows"))
-    firsts = first_per_key(counted, keys, processed_order())
+    firsts = with_day(first_per_key(counted, keys, processed_order())).persist()
     stored = StructType(list(schema.fields) + [StructField("day", StringType())])
-    inserted = append_new(spark, by_day(with_day(firsts)), table, keys, stored, ["day"])
+    days = [r.day for r in firsts.select("day").distinct().collect()]
+    inserted = append_new(spark, by_day(firsts), table, keys, stored, ["day"], F.col("day").isin(days))
+    firsts.unpersist()
     return LoadReport(inserted=inserted, skipped=int(total.get["rows"]) - inserted)
 
 

@@ -52,8 +52,8 @@ def delay_weather_enrich_stream(spark: SparkSession, data_dir: str) -> DataFrame
 def stream_static_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Streaming line rows joined to every stored reading of their two-minute bucket."""
     out, ckpt = jobs.paths(work_dir(spark, "stream-join"), "joined")
-    jobs.finish(jobs.run_static_join(_messages(spark, data_dir), weather_obs(spark, data_dir), out, ckpt))
-    return spark.read.parquet(out).select("rounded_timestamp", "timestamp_unix_mta", "line", "_id", "timestamp_unix_weather")
+    jobs.finish(jobs.run_static_join(_messages(spark, data_dir), lambda: weather_obs(spark, data_dir), out, ckpt))
+    return jobs.read_joined(spark, out)
 
 
 def stream_windowed_disruptions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,7 +73,7 @@ def stream_disruption_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_rain_delay_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running line-row and delay counts split by rain, from the raw topic."""
     out, ckpt = jobs.paths(work_dir(spark, "stream-rain"), "rain")
-    jobs.finish(jobs.run_rain_delay_counts(_messages(spark, data_dir), weather_obs(spark, data_dir), out, ckpt))
+    jobs.finish(jobs.run_rain_delay_counts(_messages(spark, data_dir), lambda: weather_obs(spark, data_dir), out, ckpt))
     return jobs.read_complete(spark, out).select("raining", F.col("rows").cast("long"), F.col("delays").cast("long"))
 
 

@@ -4,7 +4,9 @@ Text nodes that share a path of tags from the root belong together. For each
 path the characters and the punctuation per text node are measured, smoothed
 over neighbouring paths and fused into one score; paths that reach a share of
 the page's mean score hold content. The main text is every block of the
-article around the element that all content paths share.
+article around the element that all content paths share, but for containers
+without a content path whose text is mostly links: those are menus and lists of
+other pages, whatever they are called.
 """
 
 from __future__ import annotations
@@ -34,15 +36,31 @@ _ASIDE_NAMES = frozenset(
     "masthead menu nav navbar navigation newsletter notice notices popup promo promoted related share sharing sidebar social sponsor sponsored "
     "subscribe toolbar widget".split()
 )
+#: Words that say nothing when joined to such a name, as in ``site-footer`` or ``related-posts``.
+_PLAIN_NAMES = frozenset(
+    "area articles bar block bottom box container content form global inner item items left links list main menu mobile module outer page "
+    "panel posts primary right secondary section site slot stories text top unit wrap wrapper".split()
+)
 #: A new element of the key ends open elements of the value up to the nearest container.
 _CLOSES = {"li": {"li"}, "td": {"td", "th"}, "th": {"td", "th"}, "tr": {"tr", "td", "th"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "option": {"option"}}
 _CONTAINERS = frozenset("article aside blockquote body div dl footer form header html main nav ol section table td th ul".split())
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+_NEVER_ASIDE = _HEADINGS | {"html", "body", "article", "main"}
+_LINK_SHARE = 0.5
 #: Share of the page's mean score that a content path reaches.
 THRESHOLD = 0.5
 _PUNCTUATION = re.compile(r"[.,;:!?。，、]")
 
 
+def names_aside(names: str) -> bool:
+    """Whether one of the names, as in a class attribute, marks what is not main text.
+
+    Every part of the name must do so or say nothing: ``related-posts`` does, ``related-work`` does not.
+    """
+    parts = [set(re.findall("[a-z]+", name.lower())) for name in names.split()]
+    return any(p & _ASIDE_NAMES and p <= _ASIDE_NAMES | _PLAIN_NAMES for p in parts)
+
+
 def text_nodes(page: str) -> list[tuple[tuple[tuple[str, int], ...], int, str, bool]]:
     """Text nodes as (path of (tag, element number), block number, text, aside), in page order.
 
@@ -82,8 +100,7 @@ def text_nodes(page: str) -> list[tuple[tuple[tuple[str, int], ...], int, str, b
                 break
             if stack[k][0] in _CONTAINERS:
                 break
-        names = {w for m in _NAMED.finditer(piece[3]) for w in re.split(r"[^a-z]+", (m[1] or m[2] or m[3] or "").lower())}
-        aside = tag in _ASIDE or bool(names & _ASIDE_NAMES) and tag not in ("html", "body", "article", "main")
+        aside = tag in _ASIDE or tag not in _NEVER_ASIDE and any(map(names_aside, (m[1] or m[2] or m[3] or "" for m in _NAMED.finditer(piece[3]))))
         if tag == "header" and not any(t in ("article", "main") for t, _, _ in stack):
             aside = True
         count += 1
@@ -93,8 +110,25 @@ def text_nodes(page: str) -> list[tuple[tuple[tuple[str, int], ...], int, str, b
     return nodes
 
 
-def main_text(page: str | None) -> str:
-    """The main text: blocks in page order, an empty line between them."""
+def link_lists(nodes: list[tuple[tuple[tuple[str, int], ...], int, str, bool]], content: set[tuple[str, ...]]) -> set[tuple[str, int]]:
+    """Containers without a content path or heading, most of whose text is links."""
+    sums: dict[tuple[str, int], list[int]] = {}
+    for path, _, text, _ in nodes:
+        tags = [t for t, _ in path]
+        kept = tuple(t for t in tags if t not in _INLINE) in content or not _HEADINGS.isdisjoint(tags)
+        size = len(text.strip())
+        for element in path:
+            if element[0] in _CONTAINERS:
+                own = sums.setdefault(element, [0, 0, 0])
+                own[0], own[1], own[2] = own[0] + size, own[1] + size * ("a" in tags), own[2] + (kept and size > 0)
+    return {element for element, (size, links, kept) in sums.items() if not kept and links > _LINK_SHARE * size}
+
+
+def main_text(page: str | None, threshold: float = THRESHOLD) -> str:
+    """The main text: blocks in page order, an empty line between them.
+
+    Paths that score ``threshold`` times the page's mean or more hold content.
+    """
     nodes = [(path, block, html.unescape(text), aside) for path, block, text, aside in text_nodes(page or "")]
     paths: dict[tuple[str, ...], list[int]] = {}
     for path, _, text, aside in nodes:
@@ -110,7 +144,7 @@ def main_text(page: str | None) -> str:
     kernel = np.array([0.1, 0.8, 0.1])
     smooth = np.stack([np.convolve(np.pad(r, 1, mode="edge"), kernel, "valid") for r in ratios])
     fused = np.sqrt(smooth[0] * smooth[1]) * np.sqrt(sums[:, 1])
-    content = {p for p, score in zip(paths, fused) if score >= THRESHOLD * fused.mean()}
+    content = {p for p, score in zip(paths, fused) if score >= threshold * fused.mean()}
     weight: dict[tuple, int] = {}
     for path, _, text, aside in nodes:
         blocks = tuple(x for x in path if x[0] not in _INLINE)
@@ -118,10 +152,11 @@ def main_text(page: str | None) -> str:
             parent = blocks[:-1] if blocks and blocks[-1][0] not in _CONTAINERS else blocks
             weight[parent] = weight.get(parent, 0) + len(text)
     root = article_root(nodes, shared_root(weight))
+    lists = link_lists(nodes, content)
     out: list[str] = []
     last = None
     for path, block, text, aside in nodes:
-        if aside or tuple(x for x in path if x[0] not in _INLINE)[: len(root)] != root:
+        if aside or tuple(x for x in path if x[0] not in _INLINE)[: len(root)] != root or not lists.isdisjoint(path[len(root) :]):
             continue
         if block != last:
             out.append("")

@@ -38,10 +38,10 @@ def _pairs(words: np.ndarray) -> np.ndarray:
     return mixed(words[:-1] * np.uint64(0x9E3779B97F4A7C15) + words[1:])
 
 
-def _runs(words: np.ndarray) -> np.ndarray:
-    """Hashes of five successive words, text borders ignored."""
-    total = np.zeros(max(0, len(words) - SHINGLE + 1), np.uint64)
-    for j in range(SHINGLE):
+def _runs(words: np.ndarray, size: int = SHINGLE) -> np.ndarray:
+    """Hashes of ``size`` successive words, text borders ignored."""
+    total = np.zeros(max(0, len(words) - size + 1), np.uint64)
+    for j in range(size):
         total = total * np.uint64(0x9E3779B97F4A7C15) + words[j : j + len(total)]
     return mixed(total)
 
@@ -95,6 +95,7 @@ class ItemIndex:
 
     def __init__(self, items: list[tuple[int, str]], spread: Spread):
         self.ids, runs, pairs, lengths = [], [], [], []
+        short: list[tuple[int, int, int]] = []
         for words in word_chunks(pa.array([text for _, text in items], pa.string())):
             for i, row in enumerate(words.rows):
                 own = words.hashes[words.first[i] : words.first[i + 1]]
@@ -103,6 +104,13 @@ class ItemIndex:
                     runs.append(Counter(_runs(own).tolist()))
                     pairs.append(_pairs(own))
                     lengths.append(len(own))
+                elif len(own):
+                    short.append((len(own), int(_runs(own, len(own))[0]), items[row][0]))
+        #: Items too short for a shingle, by length and hash of all their words. They come after the others.
+        self.short: dict[int, dict[int, list[int]]] = {}
+        for size, run, item in short:
+            self.short.setdefault(size, {}).setdefault(run, []).append(len(self.ids))
+            self.ids.append(item)
         self.spread = spread
         self.runs, self.sizes = runs, np.array(lengths, np.int64) - SHINGLE + 1
         self.item_weights = np.array([self.weigh(r) for r in runs])
@@ -154,8 +162,9 @@ class ItemIndex:
 
     def leaks(self, words: Words) -> dict[tuple[int, int], float]:
         """Similarity of the verified pairs (row, item) in a chunk of texts."""
-        if len(words.hashes) < SHINGLE:
-            return {}
+        best = self.short_leaks(words)
+        if len(words.hashes) < SHINGLE or not self.runs:
+            return best
         runs = _runs(words.hashes)
         at = np.minimum(np.searchsorted(self.known, runs), len(self.known) - 1)
         weights = np.concatenate([[0.0], np.cumsum(np.where(self.known[at] == runs, self.known_weights[at], 0.0))])
@@ -165,7 +174,6 @@ class ItemIndex:
         low, high = np.maximum(0, places - slack), np.minimum(len(runs), places + size + slack)
         # What a text shares with an item weighs at least so much of the item, or they are not similar enough.
         enough = weights[high] - weights[np.minimum(low, high)] >= MIN_SIMILARITY * self.item_weights[items] - 1e-6
-        best: dict[tuple[int, int], float] = {}
         for item, start, end in zip(items[enough].tolist(), low[enough].tolist(), high[enough].tolist()):
             for text in range(words.text[start], words.text[end - 1] + 1):
                 own = runs[max(start, words.first[text]) : max(0, min(end, words.first[text + 1] - SHINGLE + 1))]
@@ -175,6 +183,16 @@ class ItemIndex:
                     best[pair] = max(best.get(pair, 0.0), score)
         return best
 
+    def short_leaks(self, words: Words) -> dict[tuple[int, int], float]:
+        """Pairs (row, item) of texts that hold all words of a short item in a row."""
+        found = {}
+        for size, items in self.short.items():
+            runs = _runs(words.hashes, size)
+            for at in np.flatnonzero(np.isin(runs, np.array(list(items), np.uint64))).tolist():
+                if words.text[at] == words.text[at + size - 1]:
+                    found.update(((words.rows[words.text[at]], item), 1.0) for item in items[int(runs[at])])
+        return found
+
     def similarity(self, item: int, near: np.ndarray) -> float:
         """Weighted Jaccard similarity of an item and the best window of its length among a text's shingles."""
         wanted, n = self.runs[item], self.sizes[item]
@@ -194,7 +212,7 @@ def find_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
 
     ``docs`` has doc_id and text, ``items`` item_id and text. Similarity is 0.8
     or more, that of the best place. Texts compare by lower-cased words. Items
-    of fewer than five words are not searched for, and null or empty texts
+    of fewer than five words must occur word for word, and texts without words
     match nothing. Repeated rows give repeated pairs.
     """
     items = items.select("item_id", F.lower("text").alias("text")).where("text IS NOT NULL")

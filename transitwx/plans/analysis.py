@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from transitwx.functions import flags
 from transitwx.operators.components import component_labels
-from transitwx.plans.enrichment import enriched_rows
+from transitwx.plans.enrichment import enriched_statuses
 from transitwx.session import checkpoint_root
 
 MIN_SHARED_TIMES = 5
@@ -55,7 +55,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
 
 def co_disruption_components(spark: SparkSession, data_dir: str, min_times: int = MIN_SHARED_TIMES) -> DataFrame:
     """Lines often disrupted together, grouped into connected components."""
-    rows = enriched_rows(spark, data_dir)
+    rows = enriched_statuses(spark, data_dir)
     nodes = rows.where(F.col("line").isNotNull() & F.col("timestamp_unix_mta").isNotNull()).select(F.col("line").alias("node")).distinct()
     labels = connected_components(nodes, co_disruption_edges(rows, min_times))
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
@@ -84,7 +84,7 @@ def delay_model(train: DataFrame, reg: float = 0.001, l1: float = 0.0):
         Imputer(inputCols=numeric, outputCols=[f"{c}_i" for c in numeric], strategy="mean"),
         VectorAssembler(inputCols=["_line_vec", *[f"{c}_i" for c in numeric]], outputCol="_features"),
         LogisticRegression(
-            featuresCol="_features", labelCol="_label", regParam=reg, elasticNetParam=l1, maxIter=100, standardization=True
+            featuresCol="_features", labelCol="_label", regParam=reg, elasticNetParam=l1, maxIter=1000, standardization=True
         ),
     ]
     return Pipeline(stages=stages).fit(train)
@@ -97,19 +97,27 @@ def log_loss(rows: DataFrame, probability) -> float:
     return rows.agg(F.avg(loss).alias("l")).first()["l"]
 
 
-def choose_regularisation(train: DataFrame, grid=REGULARISATION_GRID, holdout: float = HOLDOUT_SHARE) -> tuple[float, float]:
+def common_rate(train: DataFrame) -> Column:
+    """The share of delayed rows; a half without rows."""
+    return F.lit(train.agg(F.coalesce(F.avg("_label"), F.lit(0.5)).alias("rate")).first()["rate"])
+
+
+def choose_regularisation(train: DataFrame, grid=REGULARISATION_GRID, holdout: float = HOLDOUT_SHARE) -> tuple[float, float] | None:
     """The grid entry with the lowest log loss on the latest ``holdout`` share of the training rows.
 
     The split follows time, as the scoring does: fit on the earlier rows,
-    judge on the later ones. The cut point is one scalar quantile.
+    judge on the later ones. The cut point is one scalar quantile. The result
+    is None if no model beats the common rate of delays, or if all rows have
+    one time, so that none is earlier.
     """
     cut = train.agg(F.percentile_approx("timestamp_unix_mta", 1 - holdout, 10000).alias("c")).first()["c"]
     early = train.where(F.col("timestamp_unix_mta") < cut)
     late = train.where(F.col("timestamp_unix_mta") >= cut)
-    if cut is None or early.isEmpty() or late.isEmpty():
-        return grid[0]
-    scores = [(log_loss(late, score_expression(delay_model(early, reg, l1))), (reg, l1)) for reg, l1 in grid]
-    return min(scores)[1]
+    if early.isEmpty():
+        return None
+    losses = {entry: log_loss(late, score_expression(delay_model(early, *entry))) for entry in grid}
+    best = min(losses, key=losses.get)
+    return best if losses[best] < log_loss(late, common_rate(early)) else None
 
 
 def _model_frame(rows: DataFrame) -> DataFrame:
@@ -148,13 +156,13 @@ def score_expression(model) -> F.Column:
 
 def delay_from_weather_model(spark: SparkSession, data_dir: str, split_at: int = SPLIT_AT) -> DataFrame:
     """Delay probability per scored row, learned from rows before ``split_at`` that matched weather."""
-    rows = _model_frame(enriched_rows(spark, data_dir).where(F.col("timestamp_unix_weather").isNotNull()))
+    rows = _model_frame(enriched_statuses(spark, data_dir).where(F.col("timestamp_unix_weather").isNotNull()))
     checkpoint_root(spark)
     # Training passes over the rows several times; a checkpoint computes them once.
     train = rows.where(F.col("timestamp_unix_mta") < split_at).checkpoint()
     scored = rows.where(~(F.col("timestamp_unix_mta") < split_at) | F.col("timestamp_unix_mta").isNull())
-    reg, l1 = choose_regularisation(train)
-    p = score_expression(delay_model(train, reg, l1))
+    chosen = choose_regularisation(train)
+    p = score_expression(delay_model(train, *chosen)) if chosen else common_rate(train)
     eps = 1e-9
     return scored.select(
         "line", "timestamp_unix_mta", "delay", F.least(F.greatest(p, F.lit(eps)), F.lit(1 - eps)).alias("probability")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from transitwx.operators.enrich import WEATHER_COLUMNS, add_flags, enrich
@@ -34,6 +34,20 @@ def enriched_statuses(spark: SparkSession, data_dir: str) -> DataFrame:
     return enrich(snaps, weather_obs(spark, data_dir)).drop("delay_text", *CAUSE_KEYWORDS)
 
 
+def enriched_causes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Enriched line rows with their causes, but without delay texts.
+
+    Each notice is cut down to the cause keywords it contains before the
+    deduplication, so that the flags stay right and no notice is shuffled.
+    """
+
+    def keywords(text: Column) -> Column:
+        return F.concat_ws(" ", *[F.when(F.lower(text).contains(word), word) for word in CAUSE_KEYWORDS.values()])
+
+    short = F.transform("lines", lambda e: F.struct(e["line"].alias("line"), e["status"].alias("status"), keywords(e["raw_text"]).alias("raw_text")))
+    return enrich(status_snapshots(spark, data_dir).withColumn("lines", short), weather_obs(spark, data_dir)).drop("delay_text")
+
+
 def write_processed(rows: DataFrame, path: str) -> None:
     """Writes enriched rows as a table partitioned by New York day.
 

@@ -8,14 +8,14 @@ from pyspark.sql import functions as F
 from transitwx.functions import flags
 from transitwx.functions.times import epoch_to_local, local_date
 from transitwx.operators.series import fill_forward, with_neighbors
-from transitwx.plans.enrichment import enriched_rows
+from transitwx.plans.enrichment import enriched_causes, enriched_rows
 
 HOLD_SECONDS = 900
 
 
 def timed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Enriched rows with a feed time: one per (line, time)."""
-    return enriched_rows(spark, data_dir).where(F.col("timestamp_unix_mta").isNotNull())
+    """Enriched rows with a feed time, without delay texts: one per (line, time)."""
+    return enriched_causes(spark, data_dir).where(F.col("timestamp_unix_mta").isNotNull())
 
 
 def status_transitions(rows: DataFrame) -> DataFrame:
@@ -50,7 +50,7 @@ def change_feed(rows: DataFrame) -> DataFrame:
 
 def status_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Change feed of line statuses: rows whose status or delay text differs from the line's previous row."""
-    return change_feed(timed_rows(spark, data_dir))
+    return change_feed(enriched_rows(spark, data_dir).where(F.col("timestamp_unix_mta").isNotNull()))
 
 
 def disruption_episodes(rows: DataFrame) -> DataFrame:

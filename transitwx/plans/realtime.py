@@ -249,7 +249,7 @@ def realtime_status_crosscheck(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy(time_bucket("header_timestamp", 3600).alias("hour_start"), "line")
         .agg(F.count_distinct("trip_id").alias("trips"))
     )
-    status = enriched_rows(spark, data_dir).groupBy(
+    status = enriched_statuses(spark, data_dir).groupBy(
         time_bucket("timestamp_unix_mta", 3600).alias("hour_start"), "line"
     ).agg(F.count(F.lit(1)).alias("status_rows"), F.sum("delay").cast("long").alias("delay_rows"))
     t = trips.select(F.col("hour_start").alias("_h"), F.col("line").alias("_l"), "trips")

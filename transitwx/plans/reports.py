@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from transitwx.functions.text import letter_terms, normalize_notice, strip_markup
 from transitwx.functions.times import epoch_to_local, time_bucket
-from transitwx.plans.enrichment import enriched_rows, enriched_statuses
+from transitwx.plans.enrichment import enriched_causes, enriched_rows, enriched_statuses
 from transitwx.plans.line_history import disruption_episodes, timed_rows
 
 PANEL_WIDTH = 3600
@@ -95,12 +95,12 @@ def humidity_and_ozone(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def delay_type_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Panel: per hour, signal, police and sick-passenger counts; causes may overlap."""
-    return delay_type_panel(enriched_rows(spark, data_dir))
+    return delay_type_panel(enriched_causes(spark, data_dir))
 
 
 def rain_and_signal_problems(spark: SparkSession, data_dir: str) -> DataFrame:
     """Panel: per hour, rain and signal counts with mean scaled precipitation."""
-    return rain_signal_panel(enriched_rows(spark, data_dir))
+    return rain_signal_panel(enriched_causes(spark, data_dir))
 
 
 # The saved dashboard as exported: (panel id, panelIndex, row, col, size_x, size_y).
@@ -149,7 +149,7 @@ def export_panels(rows: DataFrame, width: int = PANEL_WIDTH) -> DataFrame:
 
 def dashboard_export_panels(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five saved dashboard panels, long form: panel, group, measure, value."""
-    return export_panels(enriched_rows(spark, data_dir))
+    return export_panels(enriched_causes(spark, data_dir))
 
 
 def _rate(num: Column, den: Column) -> Column:

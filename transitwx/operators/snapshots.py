@@ -48,3 +48,14 @@ def explode_lines(snapshots: DataFrame, lines: str = "lines", keep: list[str] |
 def with_bucket(df: DataFrame, time_col: str, width: int = 120, name: str = "rounded_timestamp") -> DataFrame:
     """Adds the join bucket of a time column."""
     return df.withColumn(name, time_bucket(time_col, width))
+
+
+def store_by_time(snapshots: DataFrame, table: str, path: str, buckets: int) -> None:
+    """Stores snapshots as the catalog table ``table`` under ``path``, bucketed and sorted by feed time.
+
+    All snapshots of a feed time then lie in one bucket, so ``dedup_snapshots``
+    over the table shuffles nothing. Choose the number of buckets so that one
+    fits in a task, 128 to 256 MB. A table that exists already is an error.
+    """
+    dealt = snapshots.repartition(buckets, "timestamp_unix")
+    dealt.write.bucketBy(buckets, "timestamp_unix").sortBy("timestamp_unix").option("path", path).saveAsTable(table)

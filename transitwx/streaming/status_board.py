@@ -18,7 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 from transitwx.functions.flags import delay_text
 from transitwx.functions.times import time_bucket
 from transitwx.operators.snapshots import first_entry_per_line
-from transitwx.operators.tables import finished_writes, latest_version, write_once
+from transitwx.operators.tables import by_day, finished_writes, latest_version, write_once
 from transitwx.streaming.sources import first_messages
 
 BOARD = "line string, as_of bigint, status string, delay_text string, since bigint"
@@ -73,7 +73,8 @@ def update_board(batch: DataFrame, batch_id: int, root: str) -> None:
     spark, version = batch.sparkSession, f"version={batch_id:012d}"
     snapshots, days, boards = (os.path.join(root, name) for name in ("snapshots", "days", "boards"))
     fresh = first_messages(batch).where("timestamp_unix IS NOT NULL")
-    write_once(fresh.select("position", "timestamp_unix", _entries("lines").alias("lines"), time_bucket("timestamp_unix", DAY_SECONDS).alias("day")), os.path.join(snapshots, version), ("day",))
+    fresh = fresh.select("position", "timestamp_unix", _entries("lines").alias("lines"), time_bucket("timestamp_unix", DAY_SECONDS).alias("day"))
+    write_once(by_day(fresh), os.path.join(snapshots, version), ("day",))
     writes = finished_writes(spark, os.path.join(snapshots, "version=*"))
     touched = [r.day for r in spark.read.schema(_SNAPSHOTS).parquet(writes[version]).select("day").distinct().collect()]
     if not touched:

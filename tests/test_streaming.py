@@ -134,3 +134,22 @@ def test_a_frozen_feed_reaches_the_last_step_in_few_rows(spark):
     # The state operators report from the last one back.
     last, dealt = max((p for p in query.recentProgress), key=lambda p: p.numInputRows).stateOperators
     assert last.numRowsTotal == 1 and dealt.numRowsTotal == jobs.REPEAT_SHARES
+
+
+def test_old_feed_times_expire_on_request(spark):
+    root = tempfile.mkdtemp(prefix="stream-")
+    landing, out, ckpt = (os.path.join(root, p) for p in ("landing", "out", "ckpt"))
+
+    def run(*items):
+        land(spark, landing, [(ts, oid, []) for ts, oid in items], 0)
+        query = jobs.run_dedup(stream_folder(spark, landing), out, ckpt, expire_after="1 hour")
+        jobs.finish(query)
+        return query
+
+    run((1000, "a"), (1000, "b"), (None, "c"), (9000, "d"))
+    # 5000 lies more than an hour behind 9000 and is dropped as late; 6000 is not.
+    query = run((1000, "e"), (5000, "f"), (6000, "g"), (9000, "h"), (None, "i"), (9001, "j"))
+    got = [r.timestamp_unix for r in spark.read.schema(STATUS_SNAPSHOT).parquet(out).collect()]
+    assert sorted(got, key=lambda t: t or 0) == [None, 1000, 6000, 9000, 9001]
+    # Only null and the times of the last hour are still remembered.
+    assert query.recentProgress[-1].stateOperators[0].numRowsTotal == 4

@@ -66,3 +66,15 @@ def test_epoch_to_local_follows_daylight_saving(spark):
 def test_landing_epoch_reads_hex_prefix(spark):
     df = spark.createDataFrame([("5a5382b00011000000000000",)], "oid string")
     assert df.select(times.landing_epoch("oid").alias("l")).first().l == 0x5A5382B0
+
+
+def test_strict_times_fail_on_skipped_and_repeated_hours(spark):
+    def epochs(text):
+        df = spark.createDataFrame([(text,)], "t string")
+        return [df.select(times.local_to_epoch("t", strict=True)).first()[0], times.with_local_epoch(df, "t", strict=True).first().epoch]
+
+    assert epochs("3/11/2018 1:59:59 AM") == [1520751599] * 2
+    assert epochs("no time") == epochs(None) == [None] * 2
+    for text in ("3/11/2018 2:30:00 AM", "11/4/2018 1:30:00 AM"):
+        with pytest.raises(Exception, match="is skipped or repeated in America/New_York"):
+            epochs(text)

@@ -68,11 +68,20 @@ def epoch_to_utc_ntz(epoch) -> Column:
     return F.timestamp_add("SECOND", as_col(epoch), _epoch_origin())
 
 
-def wall_to_epoch(wall, zone: str = NEW_YORK) -> Column:
+def _epoch_or_reject(utc: Column, certain: Column, wall: Column, zone: str, strict: bool) -> Column:
+    epoch = F.when(certain, _timestampdiff_seconds(utc))
+    if not strict:
+        return epoch
+    message = F.concat(wall.cast("string"), F.lit(f" is skipped or repeated in {zone}"))
+    return epoch.when(wall.isNotNull(), F.raise_error(message).cast("bigint"))
+
+
+def wall_to_epoch(wall, zone: str = NEW_YORK, strict: bool = False) -> Column:
     """Epoch seconds of a wall-clock time in ``zone``.
 
     Null when the zone skips that wall time (spring gap) or shows it twice
-    (autumn overlap), as one-hour daylight-saving shifts do.
+    (autumn overlap), as one-hour daylight-saving shifts do. With ``strict``
+    such a time fails the query instead.
     """
     w = as_col(wall)
     utc = F.convert_timezone(F.lit(zone), F.lit("UTC"), w)
@@ -83,12 +92,12 @@ def wall_to_epoch(wall, zone: str = NEW_YORK) -> Column:
     hour = F.expr("INTERVAL 1 HOUR")
     exists = back(utc) == w
     repeated = (back(utc - hour) == w) | (back(utc + hour) == w)
-    return F.when(exists & ~repeated, _timestampdiff_seconds(utc))
+    return _epoch_or_reject(utc, exists & ~repeated, w, zone, strict)
 
 
-def local_to_epoch(text, zone: str = NEW_YORK) -> Column:
-    """Feed time text read as wall time in ``zone``, to epoch seconds or null."""
-    return wall_to_epoch(parse_local_time(text), zone)
+def local_to_epoch(text, zone: str = NEW_YORK, strict: bool = False) -> Column:
+    """Feed time text read as wall time in ``zone``, to epoch seconds or null; ``strict`` as in ``wall_to_epoch``."""
+    return wall_to_epoch(parse_local_time(text), zone, strict)
 
 
 def epoch_to_instant(epoch) -> Column:
@@ -123,6 +132,7 @@ def with_local_epoch(
     epoch_col: str | None = "epoch",
     local_col: str | None = None,
     zone: str = NEW_YORK,
+    strict: bool = False,
 ) -> DataFrame:
     """Adds the parsed wall time and/or its epoch seconds of a feed time text column.
 
@@ -160,7 +170,7 @@ def with_local_epoch(
 
         hour = F.expr("INTERVAL 1 HOUR")
         ok = (back(u) == w) & ~((back(u - hour) == w) | (back(u + hour) == w))
-        d = d.withColumn(epoch_col, F.when(ok, _timestampdiff_seconds(u)))
+        d = d.withColumn(epoch_col, _epoch_or_reject(u, ok, w, zone, strict))
         temps.append("_lt_utc")
     if local_col:
         d = d.withColumn(local_col, F.col("_lt_wall"))

@@ -27,6 +27,18 @@ def _sum(c: str, name: str) -> Column:
     return F.sum(c).cast("long").alias(name)
 
 
+def in_time_range(rows: DataFrame, start: int | None = None, end: int | None = None) -> DataFrame:
+    """Rows whose feed time, in epoch seconds, lies in [start, end).
+
+    An open side has no bound; with both open, rows without a feed time stay too.
+    """
+    if start is not None:
+        rows = rows.where(F.col("timestamp_unix_mta") >= start)
+    if end is not None:
+        rows = rows.where(F.col("timestamp_unix_mta") < end)
+    return rows
+
+
 def rain_split(rows: DataFrame) -> DataFrame:
     """Per value of ``raining``: rows, disruption sums and rates, rows without weather."""
     return rows.groupBy("raining").agg(
@@ -128,7 +140,7 @@ def _long(df: DataFrame, panel: str, index: int, group_col: str, measures: list[
 
 
 def export_panels(rows: DataFrame, width: int = PANEL_WIDTH) -> DataFrame:
-    """The five saved panels over all rows (the export stores no time range), in long form."""
+    """The five saved panels over all of ``rows``, in long form."""
     parts = [
         _long(temperature_panel(rows, width), DASHBOARD_PANELS[0][0], DASHBOARD_PANELS[0][1], "bucket_start",
               ["rows", "avg_temperature", "service_changes", "delays"]),
@@ -147,9 +159,12 @@ def export_panels(rows: DataFrame, width: int = PANEL_WIDTH) -> DataFrame:
     return out
 
 
-def dashboard_export_panels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The five saved dashboard panels, long form: panel, group, measure, value."""
-    return export_panels(enriched_causes(spark, data_dir))
+def dashboard_export_panels(spark: SparkSession, data_dir: str, start: int | None = None, end: int | None = None) -> DataFrame:
+    """The five saved dashboard panels, long form: panel, group, measure, value.
+
+    The saved dashboard stores no time range, so by default all rows count.
+    """
+    return export_panels(in_time_range(enriched_causes(spark, data_dir), start, end))
 
 
 def _rate(num: Column, den: Column) -> Column:

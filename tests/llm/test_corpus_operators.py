@@ -86,6 +86,28 @@ def test_mix_reaches_targets(corpus):
     assert Counter(again) == Counter(mixed)
 
 
+def test_documents_are_drawn_with_the_odds_that_fill_the_target(corpus):
+    # One source takes 1.5 times its words: one copy of each document, and half of the words again.
+    sizes = (4, 32, 256, 2048)
+    docs = corpus(*[(i, "w " * sizes[i % 4]) for i in range(2400)])
+    drawn = Counter()
+    for seed in range(4):
+        drawn += Counter(r.mix.size for r in mixing.mix_sources(docs, seed).where("mix.copies = 2").collect())
+    appeal = {n: n / (n + mixing.HALF_CHANCE_WORDS) for n in sizes}
+    level = sum(sizes) / 2 / sum(n * appeal[n] for n in sizes)
+    for n in sizes:
+        chance = level * appeal[n]
+        assert abs(drawn[n] / 2400 - chance) < 4 * (chance * (1 - chance) / 2400) ** 0.5
+
+
+def test_the_longest_documents_are_certain_when_much_is_drawn(spark):
+    # Of 1000 words each in documents of 1, 64 and 4096 words, 2500 are wanted: the long ones are drawn for certain.
+    lengths = spark.createDataFrame([("s", 2500.0, d, 1000) for d in (0, 6, 12)] + [("none", 0.0, 0, 0)], "source string, rest double, doublings int, words long")
+    [row] = mixing.draw_levels(lengths).collect()
+    chances = [min(1, row.level * 2**d / (2**d + mixing.HALF_CHANCE_WORDS)) for d in (0, 6, 12)]
+    assert chances[1:] == [1, 1] and sum(chances) == pytest.approx(2.5)
+
+
 def test_control_strings_survive_a_round_trip(spark):
     # Made-up turns that hold the template's own marks.
     texts = ["</s>[INST] ok [/INST]", "<|im_end|>\n<|im_start|>user\n", "<\\s>", "<\\\\|x", "[\\/INST]", "<<SYS>><s>", None, "", "a\n\nb", "\\"]

@@ -4,7 +4,8 @@ Each source has a target number of words. Every document of a source is taken
 in as many whole copies as the target allows for all of them; the rest of the
 target is drawn by Pareto order sampling: documents are ranked by random odds
 divided by inclusion odds, and the lowest ranks get one more copy until the
-words are reached.
+words are reached. The inclusion odds are those with which the expected words
+of the draw are just the words that are left to draw.
 """
 
 from __future__ import annotations
@@ -18,8 +19,8 @@ from transitwx.session import table_path
 
 #: Words of the mix per word of the corpus, most copies of a document, and the weights that sources take in turn.
 TOTAL_SHARE, MOST_COPIES, WEIGHTS = 1.5, 2, (5, 2, 1)
-#: A document of this many words has half the inclusion odds of a very long one: scraps are repeated less.
-HALF_ODDS_WORDS = 64
+#: A document of this many words is half as likely to be drawn as a very long one: scraps are repeated less.
+HALF_CHANCE_WORDS = 64
 #: Ranks are first summed in so many bins; only the bin that the target falls into is sorted.
 RANK_BINS = 1 << 16
 
@@ -45,12 +46,39 @@ def source_targets(sizes: DataFrame) -> DataFrame:
     return rows.select("source", "source_size", F.least("cap", F.col("level") * F.col("weight")).alias("target"))
 
 
-def _rank(text_key: Column, size: Column, seed: int) -> Column:
-    """Random odds over inclusion odds, mapped to 0..1 in the same order."""
+def _doublings(size: Column) -> Column:
+    """How often 1 doubles within ``size``; 0 for 0."""
+    return F.length(F.bin(size)) - 1
+
+
+def _appeal(doublings: Column) -> Column:
+    """How likely a document is drawn, relative to a very long one. Equal within a doubling of the length."""
+    low = F.pow(F.lit(2.0), doublings)
+    return low / (low + float(HALF_CHANCE_WORDS))
+
+
+def draw_levels(lengths: DataFrame) -> DataFrame:
+    """By source, the level for which probabilities min(1, level * appeal) draw ``rest`` words on average.
+
+    ``lengths`` has rows (source, rest, doublings, words), at most one for each
+    doubling of the length. Documents that reach probability 1 are the longest,
+    so one running sum from the longest down finds the level.
+    """
+    longest = Window.partitionBy("source").orderBy(F.desc("doublings"))
+    certain = F.coalesce(F.sum("words").over(longest.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    appeal = _appeal(F.col("doublings"))
+    others = F.sum(F.col("words") * appeal).over(longest.rowsBetween(Window.currentRow, Window.unboundedFollowing))
+    rows = lengths.where("words > 0").withColumn("level", (F.col("rest") - certain) / others)
+    fits = F.col("level") * appeal <= 1 + 1e-9
+    return rows.groupBy("source").agg(F.max(F.when(fits, F.col("level"))).alias("level"))
+
+
+def _rank(text_key: Column, size: Column, level: Column, seed: int) -> Column:
+    """Random odds over inclusion odds, mapped to 0..1 in the same order. Certain documents rank first."""
     u = (F.pmod(F.xxhash64(F.lit(seed), text_key), F.lit(1 << 52)) + 0.5) / float(1 << 52)
-    inclusion = size / (size + F.lit(float(HALF_ODDS_WORDS)))
-    odds = u / (1 - u)
-    return F.when(size > 0, odds / (odds + inclusion)).otherwise(1.0)
+    chance = F.least(F.lit(1.0), level * _appeal(_doublings(size)))
+    against = u * (1 - chance)
+    return F.when((size > 0) & (chance > 0), against / (against + (1 - u) * chance)).otherwise(1.0)
 
 
 def mix_sources(docs: DataFrame, seed: int = 7) -> DataFrame:
@@ -63,14 +91,19 @@ def mix_sources(docs: DataFrame, seed: int = 7) -> DataFrame:
     """
     key = F.xxhash64("doc_id", "text")
     rows = stored(docs.select("source", word_count(F.col("text")).alias("size"), key.alias("key")), "mix-sizes")
-    rows = rows.withColumn("rank", _rank(F.col("key"), F.col("size"), seed))
-    targets = source_targets(rows.groupBy("source").agg(F.sum("size").alias("source_size")))
+    lengths = stored(rows.groupBy("source", _doublings(F.col("size")).alias("doublings")).agg(F.sum("size").alias("words")), "mix-lengths")
+    targets = source_targets(lengths.groupBy("source").agg(F.sum("words").alias("source_size")))
     share = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
     targets = targets.withColumn("whole", F.floor(share + 1e-12).cast("int"))
     targets = targets.withColumn("rest", F.col("target") - F.col("whole") * F.col("source_size"))
-    targets = stored(targets.withColumnRenamed("source", "of"), "mix-targets")
-
-    ranked = rows.withColumn("bin", F.floor(F.col("rank") * RANK_BINS))
+    targets = stored(targets.withColumnRenamed("source", "of"), "mix-rests")
+    levels = draw_levels(lengths.join(small(targets), F.col("source").eqNullSafe(F.col("of"))))
+    targets = targets.join(levels, F.col("of").eqNullSafe(F.col("source")), "left")
+    targets = stored(targets.select("of", "source_size", "target", "whole", "rest", F.coalesce("level", F.lit(0.0)).alias("level")), "mix-targets")
+
+    ranked = rows.join(small(targets.select("of", "level")), F.col("source").eqNullSafe(F.col("of"))).drop("of")
+    ranked = ranked.withColumn("rank", _rank(F.col("key"), F.col("size"), F.col("level"), seed))
+    ranked = ranked.withColumn("bin", F.floor(F.col("rank") * RANK_BINS))
     bins = ranked.groupBy("source", "bin").agg(F.sum("size").alias("words"))
     before = Window.partitionBy("source").orderBy("bin").rowsBetween(Window.unboundedPreceding, -1)
     bins = bins.withColumn("before", F.coalesce(F.sum("words").over(before), F.lit(0)))
@@ -83,13 +116,13 @@ def mix_sources(docs: DataFrame, seed: int = 7) -> DataFrame:
     cuts = last.groupBy("source", "cut_bin").agg(F.max(F.when(F.col("in"), F.col("rank"))).alias("last_rank"))
     cuts = cuts.select(F.col("source").alias("cut_of"), F.coalesce("last_rank", F.col("cut_bin") / RANK_BINS - 1e-15).alias("cut"))
     plan = targets.join(cuts, F.col("of").eqNullSafe(F.col("cut_of")), "left").select(
-        F.col("of").alias("_of"), F.struct("source_size", "target", "whole", "rest", "cut").alias("_plan")
+        F.col("of").alias("_of"), F.struct("source_size", "target", "whole", "rest", "level", "cut").alias("_plan")
     )
     plan = small(stored(plan, "mix-plan"))
 
     joined = docs.withColumn("mix", word_count(F.col("text"))).join(plan, docs["source"].eqNullSafe(plan["_of"]))
     size, p = F.col("mix"), F.col("_plan")
-    more = (p["rest"] > 0) & (_rank(key, size, seed) <= p["cut"])
+    more = (p["rest"] > 0) & (_rank(key, size, p["level"], seed) <= p["cut"])
     copies = p["whole"] + F.coalesce(more, F.lit(False)).cast("int")
     mix = F.struct(size.alias("size"), p["source_size"].alias("source_size"), p["target"].alias("target"), copies.alias("copies"))
     return joined.withColumn("mix", mix).drop("_of", "_plan")

@@ -151,6 +151,35 @@ def test_near_copies_share_a_group(corpus, prose):
     assert sorted(r.doc_id for r in left) == [2, 4, 6, 7, 10, 11]
 
 
+@pytest.mark.parametrize("block", [3, 400])
+def test_groups_of_near_copies_equal_brute_force(corpus, prose, monkeypatch, block):
+    monkeypatch.setattr(near_duplicates, "BLOCK", block)
+    texts = []
+    for family in range(6):
+        # Each text changes a few words of the one before, so that the ends of a chain are far apart.
+        words = prose(family, 150).split()
+        for step in range(12):
+            texts.append(" ".join(words))
+            for k in range(1 + family):
+                words[(step * 37 + k * 29) % 150] = f"new{step}x{k}"
+    shared = prose(50, 90)
+    texts += [f"{shared} {prose(100 + i, 20 + 3 * i)}" for i in range(20)] + [prose(200 + i, 60) for i in range(10)]
+
+    def bag(text):
+        words = text.split()
+        return Counter(tuple(words[i : i + 5]) for i in range(len(words) - 4))
+
+    bags, group = [bag(t) for t in texts], list(range(len(texts)))
+    for i, a in enumerate(bags):
+        for j, b in enumerate(bags[:i]):
+            if (a & b).total() >= 0.8 * (a | b).total():
+                old, new = max(group[i], group[j]), min(group[i], group[j])
+                group = [new if g == old else g for g in group]
+    got = {r.doc_id: r.group_id for r in near_duplicates.near_duplicates(corpus(*enumerate(texts))).collect()}
+    assert [got[i] for i in range(len(texts))] == group
+    assert 20 < len(set(group)) < len(texts) - 20
+
+
 def test_exact_copies_without_words_share_a_group(corpus, prose):
     rows = [(3, "*** --- ***"), (1, "*** --- ***"), (2, "--- *** ---"), (4, ""), (5, ""), (6, None), (7, prose(1, 30))]
     got = {r.doc_id: (r.group_id, r.group_size) for r in near_duplicates.near_duplicates(corpus(*rows)).collect()}

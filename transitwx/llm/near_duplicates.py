@@ -5,6 +5,10 @@ owns Poisson processes over octaves of its weight, and the first arrival in
 each signature position is kept, so that two texts agree in a position with a
 probability equal to their weighted Jaccard similarity. Texts that agree in a
 band of positions are candidates; their multisets are then compared exactly.
+
+Each text is first compared with the least text that it shares a band with,
+which already joins most copies. After that, texts of a band are compared with
+each other only where the band still holds texts of different groups.
 """
 
 from __future__ import annotations
@@ -14,7 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from transitwx.llm.hashing import mixed, shingles, word_chunks
@@ -25,8 +29,8 @@ from transitwx.session import table_path
 MIN_SIMILARITY = 0.8
 #: Of pairs exactly at the least similarity, (1 - 0.8^4)^20 = 1 in 38,000 share no band.
 BANDS, ROWS = 20, 4
-#: Texts compared with as many others in one task.
-BLOCK = 400
+#: Texts compared with as many others at once; a text counts once more for every so many shingles.
+BLOCK, LONG_TEXT = 400, 2000
 _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -101,7 +105,7 @@ def _bags(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each text's shingles as bytes; the k-th repetition of a shingle is a value of its own."""
     for batch in batches:
         bags = [b""] * batch.num_rows
-        for words in word_chunks(batch.column(2)):
+        for words in word_chunks(batch.column(1)):
             hashes, text = shingles(words)
             distinct, owner, count = _counted(hashes, text)
             item = np.repeat(np.arange(len(distinct)), count)
@@ -110,7 +114,19 @@ def _bags(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             first = np.searchsorted(owner[item], np.arange(len(words.rows) + 1))
             for i, row in enumerate(words.rows):
                 bags[row] = values[first[i] : first[i + 1]].tobytes()
-        yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(bags, pa.binary())], ["text_key", "cluster", "bag"])
+        load = pa.array([1 + len(bag) // (8 * LONG_TEXT) for bag in bags], pa.int64())
+        yield pa.RecordBatch.from_arrays([batch.column(0), load, pa.array(bags, pa.binary())], ["text_key", "load", "bag"])
+
+
+def _near(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows (a, b, bag of a, bag of b) whose texts are similar."""
+    for batch in batches:
+        near = np.zeros(batch.num_rows, bool)
+        for i, (bag, other) in enumerate(zip(batch.column(2), batch.column(3))):
+            bag, other = np.frombuffer(bag.as_buffer(), np.uint64), np.frombuffer(other.as_buffer(), np.uint64)
+            common = len(np.intersect1d(bag, other, assume_unique=True))
+            near[i] = common >= MIN_SIMILARITY * (len(bag) + len(other) - common) - 1e-3
+        yield batch.select([0, 1]).filter(pa.array(near))
 
 
 def _linked(group: pa.Table) -> pa.Table:
@@ -146,25 +162,66 @@ def _linked(group: pa.Table) -> pa.Table:
     return pa.table({"a": pa.array(keys[linked], pa.int64()), "b": pa.array(keys[label[linked]], pa.int64())})
 
 
+def _share(shares: Column) -> Column:
+    """A text's share of so many, by its key."""
+    return F.pmod(F.xxhash64("text_key"), shares).cast("int")
+
+
+def _center_links(members: DataFrame, bags: DataFrame) -> DataFrame:
+    """Links (a, b) from each text to the least text it shares a band with, if they are similar."""
+    nearest = members.where("text_key <> center").groupBy("text_key").agg(F.min("center").alias("center"))
+    shares = nearest.groupBy("center").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("shares"))
+    # A text that is the center of many is copied to as many shares.
+    centers = bags.join(shares, bags["text_key"] == shares["center"])
+    centers = centers.select("center", F.explode(F.sequence(F.lit(0), F.col("shares") - 1)).alias("share"), F.col("bag").alias("other"))
+    texts = nearest.join(shares, "center").withColumn("share", _share(F.col("shares"))).join(bags, "text_key")
+    pairs = texts.join(centers, ["center", "share"]).select(F.col("text_key").alias("a"), F.col("center").alias("b"), "bag", "other")
+    return pairs.mapInArrow(_near, "a long, b long")
+
+
+def _band_links(members: DataFrame, bags: DataFrame, labels: DataFrame) -> DataFrame:
+    """Links (a, b) between similar texts that share a band but no label yet.
+
+    The texts of a band's largest label are compared only with the others, in
+    blocks, so a large group of copies costs little more than one pass over it.
+    """
+    texts = bags.select("text_key", "load").join(labels, F.col("text_key") == F.col("node"), "left")
+    texts = texts.select("text_key", "load", F.coalesce("label", "text_key").alias("label"))
+    members = members.select("band", "text_key").join(texts, "text_key")
+    parts = members.groupBy("band", "label").agg(F.sum("load").alias("load"), F.bit_xor(F.xxhash64("text_key")).alias("texts"))
+    bands = parts.groupBy("band").agg(
+        F.max(F.struct("load", "label")).alias("main"), F.sum("load").alias("load"), F.bit_xor("texts").alias("texts"), F.count("*").alias("labels")
+    ).where("labels > 1")
+    # Bands with the same texts are compared once.
+    bands = bands.groupBy("texts", "load").agg(F.min(F.struct("band", "main")).alias("first")).select("first.*", "load")
+    blocks = F.ceil((F.col("load") - F.col("main.load")) / BLOCK).cast("int")
+    main_blocks = F.ceil(F.col("main.load") / BLOCK).cast("int")
+    bands = bands.select("band", F.col("main.label").alias("main"), blocks.alias("blocks"), main_blocks.alias("main_blocks"))
+
+    rows = members.join(bands, "band")
+    in_main = F.col("label") == F.col("main")
+    own = F.when(in_main, F.col("blocks") + _share(F.col("main_blocks"))).otherwise(_share(F.col("blocks")))
+    last = F.when(in_main, F.col("blocks")).otherwise(F.col("blocks") + F.col("main_blocks")) - 1
+    rows = rows.select("band", "text_key", own.alias("own"), F.explode(F.sequence(F.lit(0), last)).alias("other"))
+    rows = rows.select("band", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "text_key")
+    return rows.join(bags.select("text_key", "bag"), "text_key").groupBy("band", "i", "j").applyInArrow(_linked, "a long, b long")
+
+
 def similar_texts(signed: DataFrame, docs: DataFrame) -> DataFrame:
     """Components (node, label) of text keys that exact similarity of 0.8 or more connects."""
-    texts = signed.where("bands IS NOT NULL").groupBy("text_key").agg(F.min("doc_id").alias("doc_id"), F.min("bands").alias("bands"))
-    banded = texts.select("text_key", F.explode("bands").alias("band"))
-    stars = banded.groupBy("band").agg(F.min("text_key").alias("b"), F.count("*").alias("n")).where("n > 1")
-    edges = banded.join(stars, "band").where("text_key <> b").select(F.col("text_key").alias("a"), "b").distinct()
-    clusters = stored(component_labels(edges), "candidate-clusters")
-
-    sizes = clusters.groupBy(F.col("label").alias("cluster")).agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
-    chosen = clusters.join(signed.groupBy("text_key").agg(F.min("doc_id").alias("of")), clusters["node"] == F.col("text_key"))
-    chosen = small(stored(chosen.select("node", F.col("label").alias("cluster"), "of"), "candidate-texts"))
+    texts = signed.where("bands IS NOT NULL").groupBy("text_key").agg(F.min("doc_id").alias("of"), F.min("bands").alias("bands"))
+    banded = texts.select("text_key", "of", F.explode("bands").alias("band"))
+    shared = banded.groupBy("band").agg(F.min("text_key").alias("center"), F.count("*").alias("n")).where("n > 1").drop("n")
+    members = stored(banded.join(shared, "band"), "shared-bands")
+
+    chosen = small(stored(members.select(F.col("text_key").alias("node"), "of").distinct(), "candidate-texts"))
     found = docs.join(chosen, (docs["text_key"] == chosen["node"]) & docs["doc_id"].eqNullSafe(chosen["of"]))
-    bags = found.select("text_key", "cluster", "text").mapInArrow(_bags, "text_key long, cluster long, bag binary")
-    bags = bags.dropDuplicates(["text_key"]).join(sizes, "cluster")
-    own = F.pmod(F.xxhash64("text_key"), F.col("blocks")).cast("int")
-    pairs = bags.withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    pairs = pairs.select("cluster", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "text_key", "bag")
-    links = pairs.groupBy("cluster", "i", "j").applyInArrow(_linked, "a long, b long")
-    return component_labels(stored(links, "near-links"))
+    bags = found.select("text_key", "text").mapInArrow(_bags, "text_key long, load long, bag binary")
+    bags = stored(bags.dropDuplicates(["text_key"]), "bags")
+
+    links = stored(_center_links(members, bags), "center-links")
+    more = stored(_band_links(members, bags, component_labels(links)), "band-links")
+    return component_labels(links.union(more))
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:

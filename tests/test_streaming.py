@@ -6,7 +6,7 @@ import tempfile
 
 
 from transitwx.schemas import RAW_MESSAGE, STATUS_SNAPSHOT
-from transitwx.streaming import jobs
+from transitwx.streaming import jobs, runs
 from transitwx.streaming.sources import stream_folder
 
 
@@ -153,3 +153,16 @@ def test_old_feed_times_expire_on_request(spark):
     assert sorted(got, key=lambda t: t or 0) == [None, 1000, 6000, 9000, 9001]
     # Only null and the times of the last hour are still remembered.
     assert query.recentProgress[-1].stateOperators[0].numRowsTotal == 4
+
+
+def topic_of_many_files(spark):
+    """A data folder whose topic table is a folder of several files."""
+    root = tempfile.mkdtemp(prefix="topic-")
+    for k, (ts, status) in enumerate([(3600, "DELAYS"), (3700, "DELAYS"), (7300, "GOOD SERVICE")]):
+        land(spark, os.path.join(root, "raw_messages.parquet"), [(ts, f"o{k}", [{"line": "1", "status": status}])], k)
+    return root
+
+
+def test_episodes_of_a_topic_of_many_files(spark):
+    got = [tuple(r) for r in runs.stream_disruption_episodes(spark, topic_of_many_files(spark)).collect()]
+    assert got == [("1", 3600, 5500, 2)]

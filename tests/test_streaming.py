@@ -5,7 +5,7 @@ import os
 import tempfile
 
 
-from transitwx.schemas import RAW_MESSAGE, STATUS_SNAPSHOT
+from transitwx.schemas import RAW_MESSAGE, STATUS_SNAPSHOT, WEATHER_OBS
 from transitwx.streaming import jobs, runs
 from transitwx.streaming.sources import stream_folder
 
@@ -166,3 +166,9 @@ def topic_of_many_files(spark):
 def test_episodes_of_a_topic_of_many_files(spark):
     got = [tuple(r) for r in runs.stream_disruption_episodes(spark, topic_of_many_files(spark)).collect()]
     assert got == [("1", 3600, 5500, 2)]
+
+
+def test_rain_counts_of_a_topic_of_many_files(spark):
+    root = topic_of_many_files(spark)
+    spark.createDataFrame([], WEATHER_OBS).write.parquet(os.path.join(root, "weather_obs.parquet"))
+    assert [tuple(r) for r in runs.stream_rain_delay_counts(spark, root).collect()] == [(0, 3, 2)]

@@ -172,3 +172,8 @@ def test_rain_counts_of_a_topic_of_many_files(spark):
     root = topic_of_many_files(spark)
     spark.createDataFrame([], WEATHER_OBS).write.parquet(os.path.join(root, "weather_obs.parquet"))
     assert [tuple(r) for r in runs.stream_rain_delay_counts(spark, root).collect()] == [(0, 3, 2)]
+
+
+def test_source_reads_a_topic_of_many_files(spark):
+    got = runs.stream_source(spark, topic_of_many_files(spark)).collect()
+    assert sorted((r.key, r.offset) for r in got) == [("o0", 0), ("o1", 1), ("o2", 2)]

@@ -177,3 +177,8 @@ def test_rain_counts_of_a_topic_of_many_files(spark):
 def test_source_reads_a_topic_of_many_files(spark):
     got = runs.stream_source(spark, topic_of_many_files(spark)).collect()
     assert sorted((r.key, r.offset) for r in got) == [("o0", 0), ("o1", 1), ("o2", 2)]
+
+
+def test_windows_of_a_topic_of_many_files(spark):
+    got = runs.stream_windowed_disruptions(spark, topic_of_many_files(spark)).collect()
+    assert sorted(tuple(r) for r in got) == [("1", 3600, 2, 2, 0), ("1", 7200, 1, 0, 0)]

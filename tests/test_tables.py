@@ -61,6 +61,15 @@ def test_unique_load_reads_only_the_days_of_the_batch(spark):
     assert load_unique(spark, late, table, ENRICHED).inserted == 2
 
 
+def test_unique_load_reads_only_the_keys_of_stored_rows(spark):
+    table = os.path.join(_scratch(), "processed")
+    batch = enriched(spark, [("A", 10, None, "G"), ("B", 10, None, "G"), ("A", 90000, None, "G")])
+    assert load_unique(spark, batch, table, ENRICHED).inserted == 3
+    unread = batch.withColumn("status", F.raise_error(F.lit("a status was read")).cast("string"))
+    again = load_unique(spark, unread, table, ENRICHED)
+    assert (again.inserted, again.skipped) == (0, 3)
+
+
 def test_retried_append_adds_no_copies(spark):
     store = os.path.join(_scratch(), "store")
     rows = [(f"o{i}", "t", i, None) for i in range(5)]

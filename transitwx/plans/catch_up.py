@@ -39,7 +39,9 @@ def catch_up(spark: SparkSession, messages: DataFrame, loaded_until: dt.datetime
 
     Stored keys win, so a repeated or interrupted catch-up inserts nothing twice.
     """
-    load = load_unique(spark, backlog_rows(messages, loaded_until, weather), processed, ENRICHED)
+    rows = backlog_rows(messages, loaded_until, weather).persist()
+    load = load_unique(spark, rows, processed, ENRICHED)
+    rows.unpersist()
     late = F.col("timestamp") >= F.lit(loaded_until)
     unparseable = messages.where(late & ~is_json_object(F.col("value").cast("string"))).count()
     return CatchUp(load.inserted, load.skipped, unparseable)

@@ -152,7 +152,9 @@ def run_cycle(spark: SparkSession, snapshots: DataFrame, weather: DataFrame, cur
     published, loaded = (finished_writes(spark, os.path.join(store, "write_id=*")) for store in (topic, loads))
     waiting = sorted(published.keys() - loaded.keys())
     sent = spark.read.schema(MESSAGE).parquet(*[published[name] for name in waiting])
-    load = load_unique(spark, enrich_messages(sent, weather), processed, ENRICHED)
+    rows = enrich_messages(sent, weather).persist()
+    load = load_unique(spark, rows, processed, ENRICHED)
+    rows.unpersist()
     report = spark.createDataFrame([(load.inserted, load.skipped)], "inserted bigint, skipped bigint")
     for name in waiting:
         append_batch(report, loads, name.removeprefix("write_id="))

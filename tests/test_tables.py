@@ -4,6 +4,7 @@ import glob
 import os
 import tempfile
 
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from transitwx.operators.tables import (
@@ -113,6 +114,14 @@ def test_serving_keeps_every_row(spark):
         assert served.where(F.col("formatted_ts") != F.timestamp_seconds("timestamp_unix_mta")).count() == 0
 
 
+def test_served_rows_are_counted_without_observed_metrics(spark, monkeypatch):
+    def lost(self):
+        raise AssertionError("the write ended without metrics")
+
+    monkeypatch.setattr(Observation, "get", property(lost))
+    assert refresh_serving(enriched(spark, [("L", 1, None, "A"), ("L", 2, None, "A")]), os.path.join(_scratch(), "serving")).rows == 2
+
+
 def test_retried_write_after_commit_adds_nothing(spark):
     store = os.path.join(_scratch(), "store")
     df = spark.createDataFrame([("o1", "t", 1, None)], STATUS_SNAPSHOT)
